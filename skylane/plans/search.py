@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.operators import connections as cx
-from skylane.operators import forecasts, requests
-from skylane.plans.ingest import stored_forecasts
+from skylane.operators import forecasts, offers, ranking, requests
+from skylane.plans.ingest import ingest_route_ratings, stored_forecasts
 from skylane.sources import lists
 from skylane.tables import read_table
 
@@ -104,3 +104,122 @@ def weather_available(spark: SparkSession, root: str) -> DataFrame:
 def refresh_connection_lake(spark: SparkSession, root: str) -> DataFrame:
     """Lake keys that valid searches need but the lake lacks or holds as an error body."""
     return cx.pending_lake_keys(_valid(spark, root), _bodies(spark, root))
+
+
+# Fares and ranking -------------------------------------------------------
+
+def _offers(spark, root):
+    return read_table(spark, root, "fare_offers")
+
+
+def filter_timed_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Fare offers that carry leg times."""
+    return offers.filter_timed_offers(_offers(spark, root))
+
+
+def _resolved(spark, root):
+    return offers.resolve_airline_codes(offers.filter_timed_offers(_offers(spark, root)),
+                                        read_table(spark, root, "airlines"))
+
+
+def resolve_airline_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Offer flight labels with airline codes in place of names."""
+    return _resolved(spark, root).select("request_id", "offer_no", "flights", "codeshares")
+
+
+def _permuted(spark, root):
+    return offers.permute_offer_codeshares(_resolved(spark, root))
+
+
+def permute_offer_codeshares(spark: SparkSession, root: str) -> DataFrame:
+    """Leg-1 and leg-2 label variants of each timed offer."""
+    return _permuted(spark, root).select("request_id", "offer_no", "variant_no",
+                                         "label_1", "label_2")
+
+
+def normalized_offers(spark: SparkSession, root: str) -> DataFrame:
+    return offers.normalize_offers(_permuted(spark, root))
+
+
+def normalize_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offer variants with carriers, integer numbers, padded times, minutes and prices."""
+    return normalized_offers(spark, root).select(*offers.OFFER_COLUMNS)
+
+
+def _matched(spark, root):
+    return offers.match_offers(itineraries(spark, root), normalized_offers(spark, root))
+
+
+def match_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Itineraries priced by offer variants of the same search, four ordered passes."""
+    return offers.matched_view(_matched(spark, root))
+
+
+def _deduped(spark, root):
+    return offers.dedupe_by_link(_matched(spark, root))
+
+
+def dedupe_by_link(spark: SparkSession, root: str) -> DataFrame:
+    """One priced itinerary per booking link of each search."""
+    return offers.deduped_view(_deduped(spark, root))
+
+
+def _legs(spark, root):
+    return ranking.itinerary_legs(_deduped(spark, root))
+
+
+def itinerary_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Each priced itinerary's legs under the same column names."""
+    return _legs(spark, root).select("request_id", "link", "leg_no", "departure_airport",
+                                     "arrival_airport", "carrier", "flight_number",
+                                     "departure_local", "arrival_local")
+
+
+def _totals(spark, root):
+    scored = ranking.score_legs_by_rating(_legs(spark, root), ingest_route_ratings(spark, root))
+    return ranking.total_predicted_delay(scored)
+
+
+def total_predicted_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delay of each priced itinerary by the rating rule."""
+    return _totals(spark, root).select("request_id", "link", "n_legs", "predicted_delay")
+
+
+def request_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per search, mean and sample deviation of price, duration and delay."""
+    return ranking.request_statistics(_totals(spark, root))
+
+
+def _scored(spark, root, scale="center"):
+    return ranking.weighted_score(_totals(spark, root), _valid(spark, root), scale)
+
+
+def weighted_score(spark: SparkSession, root: str, scale: str = "center") -> DataFrame:
+    """Each priced itinerary scored by the traveller's weights."""
+    return _scored(spark, root, scale).select("request_id", "link", "price", "duration_min",
+                                              "predicted_delay", "score")
+
+
+def _ranked(spark, root, scale="center"):
+    return ranking.rank_itineraries(_scored(spark, root, scale))
+
+
+def rank_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """Every priced itinerary of each search ranked by ascending score."""
+    return _ranked(spark, root).select("request_id", "link", "score", "rank")
+
+
+def project_results(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked itineraries as the search result rows."""
+    return ranking.project_results(_ranked(spark, root))
+
+
+def search_itineraries(spark: SparkSession, root: str, scale: str = "center") -> DataFrame:
+    """For every valid search, its priced itineraries ranked by the traveller's weights,
+    each with the predicted delay, price, duration, score and legs."""
+    ranked = _ranked(spark, root, scale)
+    return (ranking.project_results(ranked)
+            .join(ranked.select(F.col("request_id").alias("_r"), F.col("rank").alias("_k"),
+                                "score"),
+                  (F.col("request_id") == F.col("_r")) & (F.col("rank") == F.col("_k")))
+            .drop("_r", "_k"))
