@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.operators import connections as cx
-from skylane.operators import forecasts, offers, ranking, requests
+from skylane.operators import enrich, forecasts, models, offers, ranking, ratings, requests
 from skylane.plans.ingest import ingest_route_ratings, stored_forecasts
 from skylane.sources import lists
 from skylane.tables import read_table
@@ -223,3 +223,20 @@ def search_itineraries(spark: SparkSession, root: str, scale: str = "center") ->
                                 "score"),
                   (F.col("request_id") == F.col("_r")) & (F.col("rank") == F.col("_k")))
             .drop("_r", "_k"))
+
+
+def scoring_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Priced itinerary legs with departure weather (5400 s) and rating by the offer's number."""
+    legs = enrich.add_local_times(_legs(spark, root))
+    weather = forecasts.weather_at_departure(legs, stored_forecasts(spark, root),
+                                             enrich.SEARCH_TOLERANCE)
+    return ratings.attach_ratings(weather, ingest_route_ratings(spark, root))
+
+
+def score_legs(spark: SparkSession, root: str, algorithm: str = "naive_bayes") -> DataFrame:
+    """Each priced leg's predicted delay class, by the with- or without-weather bundle
+    its search's weather availability picks; both bundles are trained here."""
+    from skylane.plans.training import train_and_predict
+    bundles = {w: train_and_predict(spark, root, algorithm, weather=w)[0] for w in (True, False)}
+    flags = forecasts.weather_available(_valid(spark, root), stored_forecasts(spark, root))
+    return models.score_with_bundles(scoring_legs(spark, root), flags, bundles)
