@@ -49,7 +49,7 @@ def resolve_airline_codes(offers: DataFrame, airlines: DataFrame) -> DataFrame:
 
     return (offers.crossJoin(F.broadcast(airline_dictionary(airlines)))
                   .withColumn("flights", F.transform("flights", relabel))
-                  .withColumn("codeshares", F.transform("codeshares", F.trim))
+                  .withColumn("codeshares", F.transform("codeshares", lambda c: F.trim(c)))
                   .drop("_airline_codes"))
 
 

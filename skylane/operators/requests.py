@@ -25,7 +25,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     is filled as far as it reads, whatever the reason.
     """
     origin, destination = clean_code(F.col("origin")), clean_code(F.col("destination"))
-    date = date_of_text(F.col("departure_date"), "yyyyMMdd")
+    raw_date = F.col("departure_date")
+    date = F.when(raw_date.rlike(r"^\d{8}$"), date_of_text(raw_date, "yyyyMMdd"))
     raw = [F.col(w) for w in WEIGHTS]
     ints = [integer_text(w) for w in raw]
     missing_weight = F.lit(False)
