@@ -53,13 +53,15 @@ def score_legs_by_rating(legs: DataFrame, ratings: DataFrame) -> DataFrame:
             .withColumn("prediction", rating_rule(F.col("delay_mean"))))
 
 
-def total_predicted_delay(scored_legs: DataFrame) -> DataFrame:
+def total_predicted_delay(scored_legs: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Per itinerary: 15 minutes per leg predicted late, only if every leg is scored.
 
-    The legs are placed by request_id first, so the later per-request windows
-    reuse this shuffle.
+    With keep_unscored, an itinerary with an unscored leg stays with a NULL
+    delay instead of being dropped. The legs are placed by request_id first,
+    so the later per-request windows reuse this shuffle.
     """
-    return (scored_legs.repartition("request_id")
+    complete = F.col("n_legs") == F.col("_scored")
+    out = (scored_legs.repartition("request_id")
             .groupBy("request_id", "link")
             .agg(F.count(F.lit(1)).alias("n_legs"),
                  F.count("prediction").alias("_scored"),
@@ -69,10 +71,13 @@ def total_predicted_delay(scored_legs: DataFrame) -> DataFrame:
                  F.any_value("direct").alias("direct"),
                  *[F.first(F.when(F.col("leg_no") == n, F.struct(*LEG_FIELDS)), ignorenulls=True)
                     .alias(f"leg_{n}") for n in (1, 2)])
-            .filter(F.col("n_legs") == F.col("_scored"))
-            .select("request_id", "link", "n_legs",
-                    (F.col("_late") * LATE_MINUTES).cast("int").alias("predicted_delay"),
-                    "price", "duration_min", "direct", "leg_1", "leg_2"))
+            )
+    if not keep_unscored:
+        out = out.filter(complete)
+    return out.select("request_id", "link", "n_legs",
+                      F.when(complete, F.col("_late") * LATE_MINUTES).cast("int")
+                       .alias("predicted_delay"),
+                      "price", "duration_min", "direct", "leg_1", "leg_2")
 
 
 MEASURES = {"price": "price", "duration": "duration_min", "delay": "predicted_delay"}
@@ -138,7 +143,7 @@ def _text(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
 
 
-def project_results(ranked: DataFrame) -> DataFrame:
+def project_results(ranked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The search result: direct flag, eight text fields per leg, price, duration, link, delay.
 
     Leg-2 fields are '' for a direct itinerary, and a NULL field is ''. The
@@ -158,4 +163,4 @@ def project_results(ranked: DataFrame) -> DataFrame:
             ("arr_clock", clock(arr)))]
     return ranked.select("request_id", "rank", "direct", *leg_fields(1), *leg_fields(2),
                          _text(F.col("price").cast("decimal(12,2)").cast("string")).alias("price"),
-                         "duration_min", "link", "predicted_delay")
+                         "duration_min", "link", "predicted_delay", *extra)

@@ -175,9 +175,9 @@ def itinerary_legs(spark: SparkSession, root: str) -> DataFrame:
                                      "departure_local", "arrival_local")
 
 
-def _totals(spark, root):
+def _totals(spark, root, keep_unscored=False):
     scored = ranking.score_legs_by_rating(_legs(spark, root), ingest_route_ratings(spark, root))
-    return ranking.total_predicted_delay(scored)
+    return ranking.total_predicted_delay(scored, keep_unscored)
 
 
 def total_predicted_delay(spark: SparkSession, root: str) -> DataFrame:
@@ -190,8 +190,8 @@ def request_statistics(spark: SparkSession, root: str) -> DataFrame:
     return ranking.request_statistics(_totals(spark, root))
 
 
-def _scored(spark, root, scale="center"):
-    return ranking.weighted_score(_totals(spark, root), _valid(spark, root), scale)
+def _scored(spark, root, scale="center", keep_unscored=False):
+    return ranking.weighted_score(_totals(spark, root, keep_unscored), _valid(spark, root), scale)
 
 
 def weighted_score(spark: SparkSession, root: str, scale: str = "center") -> DataFrame:
@@ -200,8 +200,8 @@ def weighted_score(spark: SparkSession, root: str, scale: str = "center") -> Dat
                                               "predicted_delay", "score")
 
 
-def _ranked(spark, root, scale="center"):
-    return ranking.rank_itineraries(_scored(spark, root, scale))
+def _ranked(spark, root, scale="center", keep_unscored=False):
+    return ranking.rank_itineraries(_scored(spark, root, scale, keep_unscored))
 
 
 def rank_itineraries(spark: SparkSession, root: str) -> DataFrame:
@@ -216,13 +216,13 @@ def project_results(spark: SparkSession, root: str) -> DataFrame:
 
 def search_itineraries(spark: SparkSession, root: str, scale: str = "center") -> DataFrame:
     """For every valid search, its priced itineraries ranked by the traveller's weights,
-    each with the predicted delay, price, duration, score and legs."""
-    ranked = _ranked(spark, root, scale)
-    return (ranking.project_results(ranked)
-            .join(ranked.select(F.col("request_id").alias("_r"), F.col("rank").alias("_k"),
-                                "score"),
-                  (F.col("request_id") == F.col("_r")) & (F.col("rank") == F.col("_k")))
-            .drop("_r", "_k"))
+    each with the predicted delay, price, duration, score and legs.
+
+    An itinerary whose legs cannot all be rated stays in the result with a
+    NULL predicted delay and score, ranked after the scored ones.
+    """
+    return ranking.project_results(_ranked(spark, root, scale, keep_unscored=True),
+                                   extra=("score",))
 
 
 def scoring_legs(spark: SparkSession, root: str) -> DataFrame:
