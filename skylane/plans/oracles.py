@@ -399,6 +399,12 @@ SELECT count(*) AS n, 100.0 * count(*) FILTER (WHERE label = prediction) / nulli
        100.0 * count(*) FILTER (WHERE label = 0 AND prediction = 0) / nullif(count(*) FILTER (WHERE label = 0), 0) AS recall_0,
        100.0 * count(*) FILTER (WHERE label = 1 AND prediction = 1) / nullif(count(*) FILTER (WHERE label = 1), 0) AS recall_1
 FROM s""",
+    "route_punctuality": "WITH " + TRAINING_TABLE_CTE + """
+SELECT departure_airport, arrival_airport, carrier, count(*) AS n_flights,
+       100.0 * count(*) FILTER (WHERE departure_gate_delay >= 15) / count(*) AS late_share,
+       avg(departure_gate_delay) AS mean_gate_delay, count(delay_mean) AS n_rated,
+       avg(delay_mean) AS rated_delay_mean
+FROM training GROUP BY ALL""",
     "validate_requests": "WITH " + VALID_REQUESTS + """
 SELECT request_id, origin, destination, departure_date, w_price, w_delay, w_duration, reason,
        reason IS NULL AS valid FROM reasoned""",

@@ -93,7 +93,7 @@ def combine_legs(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_schedules(spark: SparkSession, root: str) -> DataFrame:
     """One schedule row per leg and per codeshare of every stored connection."""
-    return cx.flatten_schedules(_bodies(spark, root).filter(~F.col("is_error")))
+    return cx.flatten_schedules(_bodies(spark, root))
 
 
 def weather_available(spark: SparkSession, root: str) -> DataFrame:

@@ -354,3 +354,8 @@ def export_training_layout(spark: SparkSession, root: str) -> DataFrame:
     path = f"{_scratch(spark, 'training-text')}/training"
     delimited.write_training_text(build_training_table(spark, root), path)
     return delimited.read_training_text(spark, path)
+
+
+def route_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Observed late share and mean gate delay per route and carrier beside the rated mean delay."""
+    return metrics.route_punctuality(build_training_table(spark, root))
