@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylane.operators import connections as cx
 from skylane.operators import enrich, forecasts, models, offers, ranking, ratings, requests
