@@ -242,7 +242,9 @@ itins AS (
          k.direct, a.carrier AS carrier_1, a.flight_number AS number_1,
          a.departure_time AS departure_1, a.arrival_time AS arrival_1,
          b.carrier AS carrier_2, b.flight_number AS number_2,
-         b.departure_time AS departure_2, b.arrival_time AS arrival_2
+         b.departure_time AS departure_2, b.arrival_time AS arrival_2,
+         a.departure_airport AS dep_airport_1, a.arrival_airport AS arr_airport_1,
+         b.departure_airport AS dep_airport_2, b.arrival_airport AS arr_airport_2
   FROM variant_rows a JOIN kept k ON k.request_id = a.request_id AND k.connection_id = a.connection_id
   LEFT JOIN variant_rows b ON b.request_id = a.request_id AND b.connection_id = a.connection_id
    AND b.leg_no = 2
@@ -348,6 +350,46 @@ deduped AS (
       offer_variant_no, connection_id, variant_1, variant_2 NULLS FIRST) AS rn
     FROM matched) WHERE rn = 1)"""
 
+RANKED = DEDUPED + "," + STORED_RATINGS + """,
+legs AS (
+  SELECT d.request_id, d.link, 1 AS leg_no, i.dep_airport_1 AS departure_airport,
+         i.arr_airport_1 AS arrival_airport, i.carrier_1 AS carrier,
+         CAST(d.number_1 AS VARCHAR) AS flight_number, i.departure_1 AS departure_local,
+         i.arrival_1 AS arrival_local, d.price, d.duration_min
+  FROM deduped d JOIN itins i ON i.request_id = d.request_id AND i.connection_id = d.connection_id
+   AND i.variant_1 = d.variant_1 AND i.variant_2 IS NOT DISTINCT FROM d.variant_2
+  UNION ALL
+  SELECT d.request_id, d.link, 2, i.dep_airport_2, i.arr_airport_2, i.carrier_2,
+         CAST(d.number_2 AS VARCHAR), i.departure_2, i.arrival_2, d.price, d.duration_min
+  FROM deduped d JOIN itins i ON i.request_id = d.request_id AND i.connection_id = d.connection_id
+   AND i.variant_1 = d.variant_1 AND i.variant_2 IS NOT DISTINCT FROM d.variant_2
+  WHERE NOT coalesce(i.direct, false)),
+scored_legs AS (
+  SELECT l.*, CASE WHEN r.delay_mean >= 15 THEN 1.0 WHEN r.delay_mean < 15 THEN 0.0 END AS prediction
+  FROM legs l LEFT JOIN stored_ratings r ON r.departure_airport = l.departure_airport
+   AND r.arrival_airport = l.arrival_airport AND r.carrier = l.carrier
+   AND r.flight_number = l.flight_number),
+totals AS (
+  SELECT request_id, link, count(*) AS n_legs, CAST(15 * sum(prediction) AS INTEGER) AS predicted_delay,
+         any_value(price) AS price, any_value(duration_min) AS duration_min
+  FROM scored_legs GROUP BY request_id, link HAVING count(*) = count(prediction)),
+centred AS (
+  SELECT t.*, v.w_price, v.w_delay, v.w_duration,
+         CASE WHEN t.price IS NOT NULL THEN CAST(t.price AS DOUBLE) END AS xp,
+         CASE WHEN t.price IS NOT NULL THEN CAST(t.predicted_delay AS DOUBLE) END AS xr,
+         CASE WHEN t.price IS NOT NULL THEN CAST(t.duration_min AS DOUBLE) END AS xd
+  FROM totals t LEFT JOIN valid v ON v.request_id = t.request_id),
+scored AS (
+  SELECT *, CASE WHEN 1 + w_price + w_delay + w_duration <> 0 AND price IS NOT NULL THEN
+      (w_price * (xp - avg(xp) OVER w) + w_delay * (xr - avg(xr) OVER w)
+       + w_duration * (xd - avg(xd) OVER w)) / (1 + w_price + w_delay + w_duration) END AS score
+  FROM centred WINDOW w AS (PARTITION BY request_id)),
+ranked AS (
+  SELECT request_id, link, CASE WHEN price IS NULL THEN 1000.0 ELSE score END AS score,
+         row_number() OVER (PARTITION BY request_id ORDER BY price IS NULL, score NULLS LAST,
+                            link NULLS FIRST) AS rank
+  FROM scored)"""
+
 ORACLES: dict[str, str] = {
     "drop_empty_payloads": """
 SELECT 'route_status' AS source, fetch_id, len(flightStatuses) AS n_elements FROM route_status WHERE len(flightStatuses) > 0
@@ -432,6 +474,37 @@ FROM kept""",
     "dedupe_by_link": DEDUPED + """
 SELECT request_id, link, connection_id, variant_1, variant_2, offer_no, offer_variant_no, pass,
        number_1, number_2, price, duration_min FROM deduped""",
+    "itinerary_legs": RANKED + """
+SELECT request_id, link, leg_no, departure_airport, arrival_airport, carrier, flight_number,
+       departure_local, arrival_local FROM legs""",
+    "total_predicted_delay": RANKED + "\nSELECT request_id, link, n_legs, predicted_delay FROM totals",
+    "request_statistics": RANKED + """
+SELECT request_id, count(*) AS n_priced, avg(xp) AS price_mean, stddev_samp(xp) AS price_std,
+       avg(xd) AS duration_mean, stddev_samp(xd) AS duration_std, avg(xr) AS delay_mean,
+       stddev_samp(xr) AS delay_std
+FROM centred WHERE price IS NOT NULL GROUP BY request_id""",
+    "weighted_score": RANKED + """
+SELECT request_id, link, price, duration_min, predicted_delay, score FROM scored""",
+    "rank_itineraries": RANKED + "\nSELECT * FROM ranked",
+    "flatten_schedules": "WITH " + CURRENT_BODIES + """,
+conns AS (SELECT file_path, unnest(connections) AS c, generate_subscripts(connections, 1) AS connection_no
+          FROM current_bodies),
+legs AS (SELECT file_path, connection_no, unnest(c.scheduledFlight) AS lg,
+                generate_subscripts(c.scheduledFlight, 1) AS leg_no FROM conns)
+SELECT file_path, connection_no, leg_no, 0 AS codeshare_no, lg.carrierFsCode AS carrier,
+       lg.flightNumber AS flight_number, lg.departureAirportFsCode AS departure_airport,
+       lg.arrivalAirportFsCode AS arrival_airport, lg.departureTime AS departure_time,
+       lg.arrivalTime AS arrival_time FROM legs
+UNION ALL
+SELECT file_path, connection_no, leg_no, k, cs.carrierFsCode, lg.flightNumber,
+       lg.departureAirportFsCode, lg.arrivalAirportFsCode, lg.departureTime, lg.arrivalTime
+FROM (SELECT *, unnest(lg.codeshares) AS cs, generate_subscripts(lg.codeshares, 1) AS k FROM legs)""",
+    "weather_available": "WITH " + VALID_REQUESTS + "," + STORED_FORECASTS + """
+SELECT v.request_id, v.origin, v.departure_date,
+       coalesce(max(s.dt_1) >= date_diff('second', DATE '1970-01-01', v.departure_date) + 22 * 3600 + 1800,
+                false) AS weather_available
+FROM valid v LEFT JOIN stored_forecasts s ON s.airport = v.origin
+GROUP BY v.request_id, v.origin, v.departure_date""",
     "scan_routes": """
 SELECT upper(trim(origin)) AS origin, upper(trim(destination)) AS destination FROM routes
 WHERE length(trim(origin)) > 0 AND length(trim(destination)) > 0""",
