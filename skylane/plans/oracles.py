@@ -505,6 +505,30 @@ SELECT v.request_id, v.origin, v.departure_date,
                 false) AS weather_available
 FROM valid v LEFT JOIN stored_forecasts s ON s.airport = v.origin
 GROUP BY v.request_id, v.origin, v.departure_date""",
+    "class_counts": "WITH " + TRAINING_TABLE_CTE + """,
+clean AS (
+  SELECT CASE WHEN departure_gate_delay >= 15 THEN 1.0 ELSE 0.0 END AS label FROM training
+  WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL AND carrier IS NOT NULL
+    AND designator IS NOT NULL AND departure_local IS NOT NULL AND arrival_local IS NOT NULL
+    AND departure_gate_delay IS NOT NULL AND delay_mean IS NOT NULL
+    AND all_punctual_cumulative IS NOT NULL AND all_punctual_stars IS NOT NULL
+    AND all_delay_cumulative IS NOT NULL AND all_delay_stars IS NOT NULL),
+counts AS (SELECT label, count(*) AS n FROM clean GROUP BY label)
+SELECT label, n, row_number() OVER (ORDER BY n, label) = 1 AS is_minority FROM counts""",
+    "route_day_grid": """
+WITH r AS (SELECT DISTINCT upper(trim(origin)) AS o, upper(trim(destination)) AS d FROM routes
+           WHERE length(trim(origin)) > 0 AND length(trim(destination)) > 0)
+SELECT o || '-' || d || '-2024-6-30-0' AS status_id, o AS origin, d AS destination,
+       DATE '2024-06-30' AS flight_date, 0 AS hour_of_day, 24 AS num_hours FROM r""",
+    "pending_status_requests": "WITH " + STORED_STATUS + """,
+r AS (SELECT DISTINCT upper(trim(origin)) AS o, upper(trim(destination)) AS d FROM routes
+      WHERE length(trim(origin)) > 0 AND length(trim(destination)) > 0),
+grid AS (
+  SELECT o || '-' || d || '-' || CAST(year(g) AS VARCHAR) || '-' || CAST(month(g) AS VARCHAR) || '-'
+         || CAST(day(g) AS VARCHAR) || '-0' AS status_id, o AS origin, d AS destination,
+         CAST(g AS DATE) AS flight_date, 0 AS hour_of_day, 24 AS num_hours
+  FROM r, generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY) AS t(g))
+SELECT * FROM grid WHERE status_id NOT IN (SELECT status_id FROM stored_status)""",
     "scan_routes": """
 SELECT upper(trim(origin)) AS origin, upper(trim(destination)) AS destination FROM routes
 WHERE length(trim(origin)) > 0 AND length(trim(destination)) > 0""",
