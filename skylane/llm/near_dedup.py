@@ -16,8 +16,9 @@ from skylane.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-BUCKETS = 128
-BAND_REGISTERS = 4
+BUCKETS = 256
+#: Sets of similarity s share a band with probability 1 - (1 - s ** 6) ** 42: 0.9997 at 0.75, 0.03 at 0.3.
+BAND_REGISTERS = 6
 MANTISSA_BITS = 10
 #: Share of registers that agree by chance for sets of like size: equal zero counts (1/3) and mantissas.
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
@@ -33,7 +34,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     A bucket keeps the smallest of the hashes dealt to it, as its number of
     leading zeros (6 bits) and the MANTISSA_BITS bits after the first one.
     Buckets that stay empty, as in small sets, are filled from further deals of
-    the same set, with 4, 16, 64 ... hashes per element. In each bucket two sets
+    the same set, with 2, 4, 8 ... hashes per element. In each bucket two sets
     agree with a probability equal to their Jaccard similarity.
     """
     sizes = np.array([len(s) for s in sets])
@@ -43,17 +44,17 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     deal = 0
     while len(owner):
         fresh = np.full(len(lowest), _EMPTY)
-        for again in range(4 ** deal):
+        for again in range(2 ** deal):
             hashed = mix(values + np.uint64(((deal << 32) + again + 1) * 0xD6E8FEB86659FD93 % (1 << 64)))
             slots = owner * BUCKETS + (hashed & np.uint64(BUCKETS - 1)).astype(np.int64)
-            np.minimum.at(fresh, slots, hashed >> np.uint64(7))
+            np.minimum.at(fresh, slots, hashed >> np.uint64(8))
         lowest = np.where(lowest == _EMPTY, fresh, lowest)
         open_sets = (lowest.reshape(-1, BUCKETS) == _EMPTY).any(axis=1)
         owner, values = owner[open_sets[owner]], values[open_sets[owner]]
         deal += 1
     length = np.frexp(lowest.astype(np.float64))[1].astype(np.int64)  # bits up to the first one
-    zeros = np.clip(57 - length, 0, 63).astype(np.uint64)
-    mantissa = (lowest << (np.uint64(8) + zeros)) >> np.uint64(64 - MANTISSA_BITS)
+    zeros = np.clip(56 - length, 0, 63).astype(np.uint64)
+    mantissa = (lowest << (np.uint64(9) + zeros)) >> np.uint64(64 - MANTISSA_BITS)
     packed = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint16).reshape(-1, BUCKETS)
     packed[sizes == 0] = 0
     return packed
