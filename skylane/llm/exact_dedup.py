@@ -46,14 +46,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     survivors = keys.join(same_prefix, ["chars", "prefix"], "left_semi").select("doc_id").distinct()
     hashed = cut_lineage(texts.join(survivors, "doc_id", "left_semi")
                          .select("doc_id", F.unhex(F.sha2("norm", 256)).alias("digest")))
-    groups = (hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
+    groups = cut_lineage(hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                         .where("group_size > 1"))
     return hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
 
 
 def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The key values that more than one row has."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").select(*keys)
+    """The key values that more than one row has, stored, so that a join with them may split a frequent one."""
+    return cut_lineage(rows.groupBy(*keys).agg(F.count("*").alias("rows")).where("rows > 1").select(*keys))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

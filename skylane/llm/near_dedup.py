@@ -86,7 +86,8 @@ def band_members(sets: DataFrame) -> DataFrame:
     keys = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 1 + i * width, width))
                      for i in range(BUCKETS // BAND_REGISTERS)))
     rows = sets.select("id", F.explode(keys).alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    # stored before the join, so that a frequent band may be split there
+    shared = cut_lineage(rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"))
     return rows.join(shared, "band", "left_semi")
 
 

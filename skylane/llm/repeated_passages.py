@@ -168,8 +168,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     are dropped, the others sorted; neighbours are compared to the right and to the left.
     """
     starts = cut_lineage(suffix_starts(docs).distinct())
-    shared = starts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    suffixes = cut_lineage(with_context(starts.join(shared.select("key"), "key", "left_semi"), docs))
+    # stored before the join, so that a frequent key may be split there
+    shared = cut_lineage(starts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                         .where("low < high").select("key"))
+    suffixes = cut_lineage(with_context(starts.join(shared, "key", "left_semi"), docs))
     spans = sorted_matches(suffixes).distinct()
     by_place = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
