@@ -61,6 +61,25 @@ def localize_forecasts(snapshots: DataFrame) -> DataFrame:
                              "dt_0_utc", "dt_1_utc", *_slot_weather(s)))
 
 
+def _with_previous_end(snapshots: DataFrame) -> DataFrame:
+    """Add lo, the dt_1 of the airport's previous snapshot in order of dt_1, NULL for the first.
+
+    Snapshots are ordered within their airport and day; the first of a day
+    follows the last dt_1 of the airport's days before, found on one row per
+    airport and day. So a hub airport is spread over its days.
+    """
+    rows = snapshots.filter(F.col("dt_1").isNotNull()).withColumn(
+        "_end_day", F.floor(F.col("dt_1") / SECONDS_PER_DAY))
+    in_day = Window.partitionBy("airport", "_end_day").orderBy("dt_1", "fetched_at", "fetch_id")
+    days = Window.partitionBy("airport").orderBy("_end_day")
+    before = (rows.groupBy("airport", "_end_day").agg(F.max("dt_1").alias("_last"))
+              .select(F.col("airport").alias("_of"), F.col("_end_day").alias("_day"),
+                      F.lag("_last").over(days).alias("_before")))
+    return (rows.withColumn("lo", F.lag("dt_1").over(in_day))
+            .join(before, F.col("airport").eqNullSafe(F.col("_of")) & (F.col("_end_day") == F.col("_day")))
+            .withColumn("lo", F.coalesce("lo", "_before")).drop("_end_day", "_of", "_day", "_before"))
+
+
 def weather_segments(snapshots: DataFrame, tolerance: int) -> tuple[DataFrame, DataFrame]:
     """Turn snapshots into disjoint time segments per airport, each with a fixed answer.
 
@@ -77,11 +96,9 @@ def weather_segments(snapshots: DataFrame, tolerance: int) -> tuple[DataFrame, D
     open-ended head (-inf, head_end] that belongs to its first snapshot and
     never has a slot.
     """
-    order = Window.partitionBy("airport").orderBy("dt_1", "fetched_at", "fetch_id")
     tol = int(tolerance)
-    owned = (snapshots.filter(F.col("dt_1").isNotNull())
-             .select("airport", "forecast_id", "dt_1", "fetched_at", "fetch_id",
-                     F.lag("dt_1").over(order).alias("lo"),
+    owned = (_with_previous_end(snapshots)
+             .select("airport", "forecast_id", "dt_1", "fetched_at", "fetch_id", "lo",
                      F.filter(
                          F.transform("slots", lambda s, i: F.struct(
                              i.alias("slot_no"), s["dt_local"].alias("dt_local"),

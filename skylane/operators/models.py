@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.functions.times import MONTHS, WEEKDAYS
-from skylane.operators.features import TEMPERATURE_SPLITS, WIND_SPLITS, delay_splits
+from skylane.operators.features import KEY, TEMPERATURE_SPLITS, WIND_SPLITS, delay_splits
+from skylane.session import cut_lineage
+
+ROWS_PER_PART = 200_000
 
 CALENDAR = ["dep_month", "arr_month", "dep_weekday", "arr_weekday", "dep_day_part", "arr_day_part"]
 BASE_CATEGORIES = ["departure_airport", "arrival_airport", "carrier", *CALENDAR, "delay_mean_bucket"]
@@ -69,8 +72,12 @@ def calendar_stage() -> SQLTransformer:
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
-def feature_stages(weather: bool, multiclass: bool) -> list:
-    """Stages from a cleaned row to the assembled `features` vector."""
+def fit_features(rows: DataFrame, weather: bool, multiclass: bool) -> PipelineModel:
+    """Fitted stages from a cleaned row to the assembled `features` vector.
+
+    k categories become k - 1 entries, so a column with a single category adds
+    none and has no vector.
+    """
     stages = [calendar_stage(),
               Bucketizer(inputCol="delay_mean", outputCol="delay_mean_bucket",
                          splits=delay_splits(multiclass))]
@@ -80,12 +87,15 @@ def feature_stages(weather: bool, multiclass: bool) -> list:
     cats = categories(weather)
     stages.append(StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats],
                                 handleInvalid="skip", stringOrderType="frequencyDesc"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in cats],
-                                outputCols=[f"{c}_vec" for c in cats], dropLast=True))
-    stages.append(VectorAssembler(
-        inputCols=[f"{c}_vec" if cat else c for c, cat in feature_layout(weather)],
-        outputCol="features", handleInvalid="skip"))
-    return stages
+    indexed = Pipeline(stages=stages).fit(rows)
+    varied = [c for c, labels in zip(cats, indexed.stages[-1].labelsArray) if len(labels) > 1]
+    encoders = [OneHotEncoder(inputCols=[f"{c}_idx" for c in varied],
+                              outputCols=[f"{c}_vec" for c in varied], dropLast=True)] if varied else []
+    assembler = VectorAssembler(
+        inputCols=[f"{c}_vec" if cat else c for c, cat in feature_layout(weather) if not cat or c in varied],
+        outputCol="features", handleInvalid="skip")
+    encoded = Pipeline(stages=[*encoders, assembler]).fit(indexed.transform(rows))
+    return PipelineModel([*indexed.stages, *encoded.stages])
 
 
 # Default settings of each algorithm; any of them may be overridden.
@@ -123,8 +133,9 @@ def _settings(algorithm: str, overrides: dict | None) -> dict:
 
 
 def _grid_search(estimator, grid, evaluator, folds, seed):
+    """Cross-validation over folds that a hash of the row's key deals out (column `fold`)."""
     return CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                          numFolds=folds, seed=seed, parallelism=1)
+                          numFolds=folds, foldCol="fold", seed=seed, parallelism=8)
 
 
 def classifier(algorithm: str, weighted: bool, multiclass: bool, n_features: int | None = None,
@@ -133,7 +144,7 @@ def classifier(algorithm: str, weighted: bool, multiclass: bool, n_features: int
     s = _settings(algorithm, overrides)
     weight = {"weightCol": "weight"} if weighted else {}
     if algorithm == "random_forest":
-        return RandomForestClassifier(numTrees=s["numTrees"], impurity=s["impurity"], seed=s["seed"])
+        return RandomForestClassifier(**s)
     if algorithm == "random_forest_cv":
         rf = RandomForestClassifier(impurity=s["impurity"], seed=s["seed"])
         grid = (ParamGridBuilder().addGrid(rf.maxBins, s["maxBins"])
@@ -143,7 +154,7 @@ def classifier(algorithm: str, weighted: bool, multiclass: bool, n_features: int
                                                  metricName="areaUnderROC"))
         return _grid_search(rf, grid, ev, s["folds"], s["seed"])
     if algorithm == "gbt":
-        return GBTClassifier(maxIter=s["maxIter"], seed=s["seed"])
+        return GBTClassifier(**s)
     if algorithm == "linear_svm_cv":
         svm = LinearSVC(maxIter=s["maxIter"], **weight)
         grid = ParamGridBuilder().addGrid(svm.regParam, s["regParam"]).build()
@@ -173,18 +184,27 @@ def classifier(algorithm: str, weighted: bool, multiclass: bool, n_features: int
 
 def fit_bundle(train: DataFrame, algorithm: str, weather: bool = False, multiclass: bool = False,
                weighted: bool = False, overrides: dict | None = None) -> PipelineModel:
-    """Fit the feature stages and the classifier on labelled training rows as one bundle."""
+    """Fit the feature stages and the classifier on labelled training rows as one bundle.
+
+    The classifier reads a stored table of vectors, dealt and sorted by the row
+    key, so the many passes of a fit or a grid search don't build the features
+    anew, and its random draws don't depend on how the rows came.
+    """
     if multiclass and algorithm in BINARY_ONLY:
         raise ValueError(f"{algorithm} is binary only")
-    stages = feature_stages(weather, multiclass)
+    prepared = fit_features(train, weather, multiclass)
+    folds = _settings(algorithm, overrides).get("folds", 1)
+    parts = train.count() // ROWS_PER_PART + 1
+    vectors = prepared.transform(train).select(
+        *KEY, "features", "label", *(["weight"] if weighted else []),
+        F.pmod(F.xxhash64(*KEY), F.lit(folds)).cast("int").alias("fold"))
+    vectors = cut_lineage(vectors.repartition(parts, *KEY).sortWithinPartitions(*KEY))
     n_features = n_labels = None
     if algorithm == "mlp":
-        prep = Pipeline(stages=stages).fit(train)
-        meta = prep.transform(train).schema["features"].metadata["ml_attr"]
-        n_features = meta["num_attrs"]
+        n_features = len(vectors.first()["features"])
         n_labels = int(train.agg(F.max("label")).first()[0]) + 1
     est = classifier(algorithm, weighted, multiclass, n_features, n_labels or 2, overrides)
-    return Pipeline(stages=[*stages, est]).fit(train)
+    return PipelineModel([*prepared.stages, est.fit(vectors)])
 
 
 def bundle_path(root: str, algorithm: str, date: str, weather: bool) -> str:

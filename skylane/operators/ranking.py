@@ -107,7 +107,8 @@ def weighted_score(totals: DataFrame, weights: DataFrame, scale: str = "center")
     if scale not in ("center", "zscore"):
         raise ValueError("scale must be 'center' or 'zscore'")
     per_request = Window.partitionBy("request_id")
-    w = weights.select(F.col("request_id").alias("_rid"), "w_price", "w_delay", "w_duration")
+    w = weights.select(F.col("request_id").alias("_rid"), *(
+        F.col(c).cast("double").alias(c) for c in ("w_price", "w_delay", "w_duration")))
     out = totals.join(w, F.col("request_id") == F.col("_rid"), "left").drop("_rid")
     terms = []
     for weight, col in (("w_price", "price"), ("w_delay", "predicted_delay"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.functions.keys import clean_code, status_snapshot_id
@@ -64,48 +64,53 @@ def trim_flights(flights):
     )
 
 
-def status_documents(raw: DataFrame) -> DataFrame:
-    """Non-empty status documents in stored form: one per status_id, first fetch wins.
+# Columns of a flattened flight and where they stand in a fetched one.
+FLIGHT_FIELDS = {
+    "flight_id": "flightId", "carrier": "carrierFsCode", "flight_number": "flightNumber",
+    "departure_local": "departureDate.dateLocal", "departure_utc": "departureDate.dateUtc",
+    "arrival_local": "arrivalDate.dateLocal", "arrival_utc": "arrivalDate.dateUtc",
+    "flight_type": "schedule.flightType", "status": "status",
+    "departure_gate_delay": "delays.departureGateDelayMinutes",
+}
 
-    The request fields are lifted to the top, the appendix is dropped and each
-    flight is trimmed. The winner is the earliest fetched_at, then the lowest
-    fetch_id; exact repeats collapse in the partial aggregate.
+
+def status_documents(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Non-empty status documents: one per status_id, first fetch wins.
+
+    The request fields are lifted to the top; of the flights only their number
+    stays, and what the extra columns take of them, so that the scan and the
+    shuffle carry no other flight fields. The winner is the earliest fetched_at,
+    then the lowest fetch_id; exact repeats collapse in the partial aggregate.
     """
-    docs = (drop_empty_payloads(raw, "flightStatuses")
-            .select(status_snapshot_id(F.col("request")).alias("status_id"),
-                    *_request_fields(), "fetch_id", "fetched_at",
-                    F.size("flightStatuses").alias("n_flights"),
-                    trim_flights(F.col("flightStatuses")).alias("flights")))
+    n_flights = F.size("flightStatuses.flightId")
+    docs = raw.filter(n_flights > 0).select(
+        status_snapshot_id(F.col("request")).alias("status_id"), *_request_fields(),
+        "fetch_id", "fetched_at", n_flights.alias("n_flights"), *extra)
     return first_per_key(docs, ["status_id"], [F.col("fetched_at"), F.col("fetch_id")])
 
 
+def trimmed_documents(raw: DataFrame) -> DataFrame:
+    """Status documents in stored form, each with its trimmed flights."""
+    return status_documents(raw, trim_flights(F.col("flightStatuses")).alias("flights"))
+
+
 STATUS_SUMMARY = ["status_id", "departure_airport", "arrival_airport", "flight_date",
                   "hour_of_day", "num_hours", "fetch_id", "fetched_at", "n_flights"]
 
 
-def flatten_flights(stored: DataFrame) -> DataFrame:
-    """One row per flight of the stored documents.
+def flatten_flights(raw: DataFrame, fields: tuple[str, ...] = tuple(FLIGHT_FIELDS)) -> DataFrame:
+    """One row per flight of the first fetched documents, with the named fields of each flight.
 
     Airports and date parts come from the document's request, not the flight.
     A missing gate delay (or delays struct) is 0; a missing schedule gives a
     NULL flight type. Status is not filtered.
     """
-    f = F.col("f")
-    return (stored.select("status_id", "departure_airport", "arrival_airport",
-                          "year", "month", "day", F.explode("flights").alias("f"))
-                  .select(
-                      "status_id",
-                      f["flightId"].alias("flight_id"),
-                      "departure_airport", "arrival_airport", "year", "month", "day",
-                      f["carrierFsCode"].alias("carrier"),
-                      f["flightNumber"].alias("flight_number"),
-                      F.concat(f["carrierFsCode"], f["flightNumber"]).alias("designator"),
-                      f["departureDate"]["dateLocal"].alias("departure_local"),
-                      f["departureDate"]["dateUtc"].alias("departure_utc"),
-                      f["arrivalDate"]["dateLocal"].alias("arrival_local"),
-                      f["arrivalDate"]["dateUtc"].alias("arrival_utc"),
-                      f["schedule"]["flightType"].alias("flight_type"),
-                      f["status"].alias("status"),
-                      F.coalesce(f["delays"]["departureGateDelayMinutes"], F.lit(0))
-                       .alias("departure_gate_delay"),
-                  ))
+    parts = [F.col(f"flightStatuses.{FLIGHT_FIELDS[name]}").alias(name) for name in fields]
+    docs = status_documents(raw, F.arrays_zip(*parts).alias("flights"))
+    rows = docs.select("status_id", "departure_airport", "arrival_airport", "year", "month", "day",
+                       F.inline("flights"))
+    if "departure_gate_delay" in fields:
+        rows = rows.fillna(0, ["departure_gate_delay"])
+    if {"carrier", "flight_number"} <= set(fields):
+        rows = rows.withColumn("designator", F.concat("carrier", "flight_number"))
+    return rows

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.functions.keys import forecast_snapshot_id, rating_snapshot_id, status_snapshot_id
+from skylane.functions.times import epoch_seconds, wall_clock
 from skylane.operators import enrich, forecasts, ratings, status
 from skylane.operators.common import union_all
 from skylane.tables import read_table
@@ -39,18 +40,19 @@ def natural_keys(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def stored_status(spark: SparkSession, root: str) -> DataFrame:
-    return status.status_documents(read_table(spark, root, "route_status"))
-
-
 def ingest_route_status(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored status document (first fetch per route, day and hour)."""
-    return stored_status(spark, root).select(*status.STATUS_SUMMARY)
+    return status.status_documents(read_table(spark, root, "route_status")).select(*status.STATUS_SUMMARY)
+
+
+FLIGHT_COLUMNS = ["status_id", "flight_id", "departure_airport", "arrival_airport", "year", "month", "day",
+                  "carrier", "flight_number", "designator", "departure_local", "departure_utc",
+                  "arrival_local", "arrival_utc", "flight_type", "status", "departure_gate_delay"]
 
 
 def flatten_flights(spark: SparkSession, root: str) -> DataFrame:
     """One row per flight of the stored status documents."""
-    return status.flatten_flights(stored_status(spark, root))
+    return status.flatten_flights(read_table(spark, root, "route_status")).select(*FLIGHT_COLUMNS)
 
 
 def add_local_times(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +101,9 @@ def localize_forecasts(spark: SparkSession, root: str) -> DataFrame:
 def weather_at_departure(spark: SparkSession, root: str, tolerance: int = enrich.TRAINING_TOLERANCE
                          ) -> DataFrame:
     """The forecast slot at each stored flight's departure airport and time."""
-    flights = enrich.add_local_times(flatten_flights(spark, root)).select(
-        "status_id", "flight_id", "departure_airport", "dep_epoch")
+    flights = status.flatten_flights(read_table(spark, root, "route_status"), ("flight_id", "departure_local"))
+    flights = flights.select("status_id", "flight_id", "departure_airport",
+                             epoch_seconds(wall_clock(F.col("departure_local"))).alias("dep_epoch"))
     return (forecasts.weather_at_departure(flights, stored_forecasts(spark, root), tolerance)
             .select("status_id", "flight_id", "forecast_id", "slot_dt_local",
                     *forecasts.WEATHER_COLUMNS))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +51,8 @@ def _labelled(spark, root, weather=False, multiclass=False):
 
 def _encoded(spark, root, weather=False):
     rows = _labelled(spark, root, weather).drop("delay_mean_bucket")
-    return Pipeline(stages=models.feature_stages(weather, False)).fit(rows).transform(rows)
+    rows = cut_lineage(rows)
+    return models.fit_features(rows, weather, False).transform(rows)
 
 
 def index_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -62,8 +62,9 @@ def index_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """One-hot vectors of the category indexes, last category dropped, as arrays."""
-    return _encoded(spark, root).select(
-        *KEY, *[vector_to_array(f"{c}_vec").alias(f"{c}_vec") for c in models.categories(False)])
+    rows = _encoded(spark, root)
+    vector = lambda c: vector_to_array(c) if c in rows.columns else F.array().cast("array<double>")
+    return rows.select(*KEY, *[vector(f"{c}_vec").alias(f"{c}_vec") for c in models.categories(False)])
 
 
 def assemble_features(spark: SparkSession, root: str, weather: bool = False) -> DataFrame:
@@ -157,11 +158,11 @@ def prepared_parts(spark: SparkSession, root: str, algorithm: str, weather: bool
                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(training rows ready to fit, the whole training part, the test part).
 
-    The split comes first; only the training part is balanced, by class
+    The split comes first and is stored once for all that reads it; only the training part is balanced, by class
     weights or undersampling as the algorithm needs. The balanced rows are
     checkpointed to the shared folder before the iterative fit.
     """
-    split = _split(spark, root, weather, multiclass, seed)
+    split = cut_lineage(_split(spark, root, weather, multiclass, seed))
     train, test = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "test")
     how = models.balancing(algorithm, multiclass)
     if how == "weights":
@@ -196,18 +197,10 @@ def train_random_forest(spark: SparkSession, root: str, overrides: dict | None =
     return _predictions(spark, root, "random_forest", overrides)
 
 
-# Grid and folds used when the tuned models run as routine jobs; the full
-# grids stay the library defaults.
-SMALL_FOREST_GRID = {"maxBins": [100], "maxDepth": [2, 4], "numTrees": [10, 20], "folds": 3}
-SMALL_SVM_GRID = {"folds": 3}
-SMALL_LOGISTIC_GRID = {"regParam": [0.3, 0.1], "elasticNetParam": [0.0, 0.5], "maxIter": [10],
-                       "folds": 3}
-
-
 def train_random_forest_cv(spark: SparkSession, root: str, overrides: dict | None = None
                            ) -> DataFrame:
     """Cross-validated random forest predictions with the chosen bins, depth and trees."""
-    out = _predictions(spark, root, "random_forest_cv", overrides or SMALL_FOREST_GRID,
+    out = _predictions(spark, root, "random_forest_cv", overrides,
                        extra=(("maxBins", "max_bins"), ("maxDepth", "max_depth"),
                               ("numTrees", "num_trees")))
     return out.select(*KEY, "label", "prediction", F.col("max_bins").cast("int"),
@@ -222,14 +215,14 @@ def train_gbt(spark: SparkSession, root: str, overrides: dict | None = None) ->
 
 def train_linear_svm_cv(spark: SparkSession, root: str, overrides: dict | None = None) -> DataFrame:
     """Cross-validated weighted linear SVM predictions with the chosen regularisation."""
-    out = _predictions(spark, root, "linear_svm_cv", overrides or SMALL_SVM_GRID,
+    out = _predictions(spark, root, "linear_svm_cv", overrides,
                        extra=(("regParam", "reg_param"),))
     return out.select(*KEY, "label", "prediction", F.col("reg_param").cast("double"))
 
 
 def train_logistic_cv(spark: SparkSession, root: str, overrides: dict | None = None) -> DataFrame:
     """Cross-validated logistic regression predictions with the chosen settings."""
-    out = _predictions(spark, root, "logistic_cv", overrides or SMALL_LOGISTIC_GRID,
+    out = _predictions(spark, root, "logistic_cv", overrides,
                        extra=(("regParam", "reg_param"), ("elasticNetParam", "elastic_net"),
                               ("maxIter", "max_iter")))
     return out.select(*KEY, "label", "prediction", F.col("reg_param").cast("double"),
@@ -259,8 +252,7 @@ def train_naive_bayes(spark: SparkSession, root: str, overrides: dict | None = N
 def feature_importance(spark: SparkSession, root: str, algorithm: str = "random_forest",
                        overrides: dict | None = None) -> DataFrame:
     """Named feature importances of a trained forest, ranked."""
-    bundle, _, _ = train_and_predict(spark, root, algorithm,
-                                     overrides=overrides or {"numTrees": 50})
+    bundle, _, _ = train_and_predict(spark, root, algorithm, overrides=overrides)
     scores = bundle.stages[-1].featureImportances.toArray().tolist()
     names = models.feature_names(bundle, weather=False)
     order = sorted(range(len(scores)), key=lambda i: (-scores[i], i))
@@ -284,7 +276,7 @@ def train_and_evaluate(training: DataFrame, model_root: str, run_log: str, algor
     run_date = run_date or date.today()
     cleaned = features.clean_training_rows(training, weather)
     labelled = features.bucket_delay(cleaned, multiclass).drop("delay_mean_bucket")
-    split = features.train_test_split(labelled, seed)
+    split = cut_lineage(features.train_test_split(labelled, seed))
     train, test = split.filter(F.col("part") == "train"), split.filter(F.col("part") == "test")
     how = models.balancing(algorithm, multiclass)
     fit_rows = (features.class_weights(train) if how == "weights" else

@@ -19,7 +19,7 @@ def _fresh() -> str:
 
 def test_first_write_wins_store_is_idempotent(spark, root):
     path = f"{_fresh()}/status"
-    docs = ingest.stored_status(spark, root).select("status_id", "fetch_id", "n_flights")
+    docs = ingest.ingest_route_status(spark, root).select("status_id", "fetch_id", "n_flights")
     first = store.append_new_keys(docs, path, "status_id").count()
     again = store.append_new_keys(docs, path, "status_id").count()
     stored = spark.read.parquet(path)
