@@ -23,7 +23,9 @@ MANTISSA_BITS = 10
 #: Share of registers that agree by chance for sets of like size: equal zero counts (1/3) and mantissas.
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
 #: How many standard errors an estimate may lie below the threshold before a pair is passed over.
-SLACK = 5.0
+SLACK = 3.5
+LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - SLACK * (SIMILAR_PERCENT * (100 - SIMILAR_PERCENT) / 1e4 / BUCKETS) ** 0.5
+BLOCK_MEMBERS = 2000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -91,17 +93,17 @@ def band_members(sets: DataFrame) -> DataFrame:
     return rows.join(shared, "band", "left_semi")
 
 
+def _unpacked(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(map(bytes, column)), dtype=np.uint16).reshape(-1, BUCKETS)
+
+
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose estimated similarity doesn't rule the threshold out."""
-    least = SIMILAR_PERCENT / 100
-    least -= SLACK * (least * (1 - least) / BUCKETS) ** 0.5
-
     def estimated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                a, b = (np.frombuffer(b"".join(map(bytes, batch[c])), dtype=np.uint16).reshape(-1, BUCKETS)
-                        for c in ("left", "right"))
-                yield batch.loc[estimated_similarity(a, b) >= least, ["a", "b"]]
+                near = estimated_similarity(_unpacked(batch["left"]), _unpacked(batch["right"])) >= LEAST_ESTIMATE
+                yield batch.loc[near, ["a", "b"]]
 
     of = lambda end, name: sets.select(F.col("id").alias(end), F.col("registers").alias(name))
     return pairs.join(of("a", "left"), "a").join(of("b", "right"), "b").mapInPandas(estimated, "a long, b long")
@@ -134,9 +136,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents with equal sets are one from the start. Sets that share a band are
     candidates. In a band with many members, all pairs would grow with the square
     of their number, so members first meet the smallest id of the band, then a
-    member drawn by a hash, and components are found after each. Only pairs of one band
-    whose ends are still in different components are then compared one by one.
-    No pair that shares a band is left out unless a path of links joins it already.
+    member drawn by a hash, and components are found after each. Pairs of one band
+    that are still in different components are then compared one by one, first by
+    their registers. No pair that shares a band is left out for the size of the band.
     """
     signed = cut_lineage(signatures(docs))
     sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -147,8 +149,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links, components = None, None
     for order in (F.col("id"), F.xxhash64("id", "band"), None):
         members = bands.withColumn("component", F.col("id")) if components is None else _open_bands(bands, components)
-        pairs = _with_leader(members, order) if order is not None else _across(members)
-        found = cut_lineage(similar(cut_lineage(likely(pairs, sets)), docs))
+        pairs = likely(_with_leader(members, order), sets) if order is not None else _across(members, sets)
+        found = cut_lineage(similar(cut_lineage(pairs), docs))
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
     named = sets.join(components, "id", "left").select(
@@ -173,12 +175,34 @@ def _with_leader(members: DataFrame, order) -> DataFrame:
             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """All pairs of one band in different components whose set sizes allow the similarity."""
-    other = members.select("band", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n"))
-    fits = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * SIMILAR_PERCENT
-    return (members.join(other, "band").where((F.col("component") < F.col("other")) & fits)
-            .select(F.col("id").alias("a"), "b").distinct())
+def _across(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one band in different components that `likely` would pass.
+
+    Registers are compared in blocks, so that only promising pairs become rows.
+    A band of more than BLOCK_MEMBERS is split and every two of its blocks meet
+    in a group of their own, which bounds what a task holds.
+    """
+    sizes = cut_lineage(members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    rows = (members.join(sizes, "band").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("band", "id", "component", "n_shingles", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
+
+    def compared(group: pd.DataFrame) -> pd.DataFrame:
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
+        left, right = group[group["block"] == low], group[group["block"] == high]
+        own, size, part = (right[c].to_numpy() for c in ("id", "n_shingles", "component"))
+        marks, found = _unpacked(right["registers"]), []
+        for id_, n, component, mark in zip(left["id"], left["n_shingles"], left["component"], _unpacked(left["registers"])):
+            at = np.flatnonzero((part != component) & ((own > id_) | (low != high))
+                                & (100 * np.minimum(size, n) >= SIMILAR_PERCENT * np.maximum(size, n)))
+            at = at[estimated_similarity(marks[at], mark) >= LEAST_ESTIMATE]
+            found.append(pd.DataFrame({"a": np.maximum(own[at], id_), "b": np.minimum(own[at], id_)}))
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+    return (rows.join(sets.select("id", "registers"), "id").groupBy("band", "low", "high")
+            .applyInPandas(compared, "a long, b long").distinct())
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
