@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                F.col("first.registers").alias("registers"), "n_shingles"))
     bands = cut_lineage(band_members(sets).join(sets.select("id", "n_shingles"), "id"))
     links, components = None, None
-    for order in (F.col("id"), F.xxhash64("id", "band"), None):
+    for order in (F.col("id"), F.xxhash64("id"), None):
         members = bands.withColumn("component", F.col("id")) if components is None else _open_bands(bands, components)
         pairs = likely(_with_leader(members, order), sets) if order is not None else _across(members, sets)
         found = cut_lineage(similar(cut_lineage(pairs), docs))
