@@ -19,6 +19,8 @@ SIMILAR_PERCENT = 75
 BUCKETS = 256
 #: Sets of similarity s share a band with probability 1 - (1 - s ** 6) ** 42: 0.9997 at 0.75, 0.03 at 0.3.
 BAND_REGISTERS = 6
+#: Bands in which sets meet first; 0.94 of the pairs at 0.75 share one of them, so most links are found there.
+FIRST_BANDS = 14
 MANTISSA_BITS = 10
 #: Share of registers that agree by chance for sets of like size: equal zero counts (1/3) and mantissas.
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
@@ -83,11 +85,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def band_members(sets: DataFrame) -> DataFrame:
-    """band, id for every band of registers that a set shares with another one."""
+    """turn (the band's number), band, id for every band of registers that a set shares with another one."""
     width = 2 * BAND_REGISTERS
     keys = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 1 + i * width, width))
                      for i in range(BUCKETS // BAND_REGISTERS)))
-    rows = sets.select("id", F.explode(keys).alias("band"))
+    rows = sets.select("id", F.posexplode(keys).alias("turn", "band"))
     # stored before the join, so that a frequent band may be split there
     shared = cut_lineage(rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"))
     return rows.join(shared, "band", "left_semi")
@@ -135,10 +137,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents with equal sets are one from the start. Sets that share a band are
     candidates. In a band with many members, all pairs would grow with the square
-    of their number, so members first meet the smallest id of the band, then a
-    member drawn by a hash, and components are found after each. Pairs of one band
-    that are still in different components are then compared one by one, first by
-    their registers. No pair that shares a band is left out for the size of the band.
+    of their number, so members first meet the smallest id of a band, in a few of the
+    bands, then a member drawn by a hash in all of them, and components are found
+    after each. Pairs of one band that are still in different components are then
+    compared one by one, first by their registers. No pair that shares a band is
+    left out for the size of the band.
     """
     signed = cut_lineage(signatures(docs))
     sets = cut_lineage(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
@@ -148,7 +151,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = cut_lineage(band_members(sets).join(sets.select("id", "n_shingles"), "id"))
     links, components = None, None
     for order in (F.col("id"), F.xxhash64("id", "band"), None):
-        members = bands.withColumn("component", F.col("id")) if components is None else _open_bands(bands, components)
+        members = (bands.where(F.col("turn") < FIRST_BANDS).withColumn("component", F.col("id")) if components is None
+                   else _open_bands(bands, components))
         pairs = likely(_with_leader(members, order), sets) if order is not None else _across(members, sets)
         found = cut_lineage(similar(cut_lineage(pairs), docs))
         links = found if links is None else links.unionByName(found)
@@ -180,28 +184,33 @@ def _across(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     Registers are compared in blocks, so that only promising pairs become rows.
     A band of more than BLOCK_MEMBERS is split and every two of its blocks meet
-    in a group of their own, which bounds what a task holds.
+    in a group of their own, which bounds what a task holds; small bands share
+    groups of about that size.
     """
     sizes = cut_lineage(members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")))
+    groups = members.count() // BLOCK_MEMBERS + 1
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     rows = (members.join(sizes, "band").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("band", "id", "component", "n_shingles", "block", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high")))
+                    F.greatest("block", "other").alias("high"), F.pmod("band", F.lit(groups)).alias("group")))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         low, high = group["low"].iloc[0], group["high"].iloc[0]
+        group = group.sort_values("band")
         left, right = group[group["block"] == low], group[group["block"] == high]
-        own, size, part = (right[c].to_numpy() for c in ("id", "n_shingles", "component"))
+        own, size, part, band = (right[c].to_numpy() for c in ("id", "n_shingles", "component", "band"))
         marks, found = _unpacked(right["registers"]), []
-        for id_, n, component, mark in zip(left["id"], left["n_shingles"], left["component"], _unpacked(left["registers"])):
-            at = np.flatnonzero((part != component) & ((own > id_) | (low != high))
-                                & (100 * np.minimum(size, n) >= SIMILAR_PERCENT * np.maximum(size, n)))
+        first, end = (np.searchsorted(band, left["band"], side) for side in ("left", "right"))
+        for id_, n, component, mark, i, j in zip(left["id"], left["n_shingles"], left["component"],
+                                                 _unpacked(left["registers"]), first, end):
+            at = i + np.flatnonzero((part[i:j] != component) & ((own[i:j] > id_) | (low != high))
+                                    & (100 * np.minimum(size[i:j], n) >= SIMILAR_PERCENT * np.maximum(size[i:j], n)))
             at = at[estimated_similarity(marks[at], mark) >= LEAST_ESTIMATE]
-            found.append(pd.DataFrame({"a": np.maximum(own[at], id_), "b": np.minimum(own[at], id_)}))
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            found.append(np.stack([np.maximum(own[at], id_), np.minimum(own[at], id_)], axis=1))
+        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
 
-    return (rows.join(sets.select("id", "registers"), "id").groupBy("band", "low", "high")
+    return (rows.join(sets.select("id", "registers"), "id").groupBy("group", "low", "high")
             .applyInPandas(compared, "a long, b long").distinct())
 
 
