@@ -16,12 +16,13 @@ from skylane.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-BUCKETS = 256
+BUCKETS = 512
 #: Sets of similarity s share a band with probability 1 - (1 - s ** 6) ** 42: 0.9997 at 0.75, 0.03 at 0.3.
 BAND_REGISTERS = 6
+BANDS = 42
 #: Bands in which sets meet first; 0.94 of the pairs at 0.75 share one of them, so most links are found there.
 FIRST_BANDS = 14
-MANTISSA_BITS = 10
+ZERO_BITS, MANTISSA_BITS = 4, 4
 #: Share of registers that agree by chance for sets of like size: equal zero counts (1/3) and mantissas.
 CHANCE = 1 / 3 / (1 << MANTISSA_BITS)
 #: How many standard errors an estimate may lie below the threshold before a pair is passed over.
@@ -33,10 +34,10 @@ _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of BUCKETS 16-bit registers per set of hashes; zeros for an empty set.
+    """One row of BUCKETS 8-bit registers per set of hashes; zeros for an empty set.
 
     A bucket keeps the smallest of the hashes dealt to it, as its number of
-    leading zeros (6 bits) and the MANTISSA_BITS bits after the first one.
+    leading zeros (ZERO_BITS bits) and the MANTISSA_BITS bits after the first one.
     Buckets that stay empty, as in small sets, are filled from further deals of
     the same set, with 2, 4, 8 ... hashes per element. In each bucket two sets
     agree with a probability equal to their Jaccard similarity.
@@ -57,9 +58,9 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
         owner, values = owner[open_sets[owner]], values[open_sets[owner]]
         deal += 1
     length = np.frexp(lowest.astype(np.float64))[1].astype(np.int64)  # bits up to the first one
-    zeros = np.clip(56 - length, 0, 63).astype(np.uint64)
+    zeros = np.clip(56 - length, 0, (1 << ZERO_BITS) - 1).astype(np.uint64)
     mantissa = (lowest << (np.uint64(9) + zeros)) >> np.uint64(64 - MANTISSA_BITS)
-    packed = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint16).reshape(-1, BUCKETS)
+    packed = ((zeros << np.uint64(MANTISSA_BITS)) | mantissa).astype(np.uint8).reshape(-1, BUCKETS)
     packed[sizes == 0] = 0
     return packed
 
@@ -86,9 +87,8 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def band_members(sets: DataFrame) -> DataFrame:
     """turn (the band's number), band, id for every band of registers that a set shares with another one."""
-    width = 2 * BAND_REGISTERS
-    keys = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 1 + i * width, width))
-                     for i in range(BUCKETS // BAND_REGISTERS)))
+    keys = F.array(*(F.xxhash64(F.lit(i), F.substring("registers", 1 + i * BAND_REGISTERS, BAND_REGISTERS))
+                     for i in range(BANDS)))
     rows = sets.select("id", F.posexplode(keys).alias("turn", "band"))
     # stored before the join, so that a frequent band may be split there
     shared = cut_lineage(rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band"))
@@ -96,7 +96,7 @@ def band_members(sets: DataFrame) -> DataFrame:
 
 
 def _unpacked(column: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(map(bytes, column)), dtype=np.uint16).reshape(-1, BUCKETS)
+    return np.frombuffer(b"".join(map(bytes, column)), dtype=np.uint8).reshape(-1, BUCKETS)
 
 
 def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
