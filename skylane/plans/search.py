@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylane.operators import connections as cx
 from skylane.operators import enrich, forecasts, models, offers, ranking, ratings, requests
-from skylane.plans.ingest import ingest_route_ratings, stored_forecasts
+from skylane.plans.ingest import flatten_flights, ingest_route_ratings, stored_forecasts
+from skylane.session import cut_lineage, scratch_path
 from skylane.sources import lists
 from skylane.tables import read_table
 
@@ -239,3 +243,60 @@ def score_legs(spark: SparkSession, root: str, algorithm: str = "naive_bayes") -
     bundles = {w: train_and_predict(spark, root, algorithm, weather=w)[0] for w in (True, False)}
     flags = forecasts.weather_available(_valid(spark, root), stored_forecasts(spark, root))
     return models.score_with_bundles(scoring_legs(spark, root), flags, bundles)
+
+
+def score_search_with_models(spark: SparkSession, root: str, algorithm: str = "gbt") -> DataFrame:
+    """Each valid search's priced itineraries ranked with delays that trained models predict.
+
+    A with-weather and a without-weather bundle are trained on the flights with
+    the ratings and forecasts of the sweeps, saved, and loaded again for scoring.
+    An itinerary with a leg that its model cannot score gives no row.
+    """
+    from skylane.plans.training import train_and_evaluate
+    rated = cut_lineage(ratings.stored_ratings(read_table(spark, root, "rating_sweeps")))
+    snapshots = cut_lineage(forecasts.forecast_snapshots(read_table(spark, root, "forecast_sweeps")))
+    flights = cut_lineage(enrich.build_training_table(flatten_flights(spark, root), snapshots, rated))
+    folder, today = scratch_path(spark, "search-models"), date.today()
+    bundles = {}
+    for weather in (True, False):
+        train_and_evaluate(flights, f"{folder}/models", f"{folder}/run_log", algorithm, weather, run_date=today)
+        bundles[weather] = models.load_bundle(f"{folder}/models", algorithm, today.isoformat(), weather)
+    legs = cut_lineage(_legs(spark, root))
+    described = ratings.attach_ratings(
+        forecasts.weather_at_departure(enrich.add_local_times(legs), snapshots, enrich.SEARCH_TOLERANCE), rated)
+    flags = cut_lineage(forecasts.weather_available(_valid(spark, root), snapshots))
+    scored = cut_lineage(models.score_with_bundles(described, flags, bundles)).select(
+        F.col("request_id").alias("_rid"), F.col("link").alias("_link"), F.col("leg_no").alias("_leg"), "prediction")
+    totals = ranking.total_predicted_delay(legs.join(
+        scored, (F.col("request_id") == F.col("_rid")) & F.col("link").eqNullSafe(F.col("_link"))
+        & (F.col("leg_no") == F.col("_leg"))))
+    ranked = ranking.rank_itineraries(ranking.weighted_score(totals, _valid(spark, root)))
+    return ranked.join(flags.select("request_id", F.col("weather_available").alias("weather_model")), "request_id").select(
+        "request_id", "link", "rank", "weather_model", F.col("n_legs").cast("int").alias("n_legs"), "price",
+        "duration_min", "predicted_delay", "score")
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How far every search got, from rejected input to ranked results, with the counts on the way."""
+    found = cut_lineage(itineraries(spark, root))
+    matched = cut_lineage(offers.match_offers(found, normalized_offers(spark, root)))
+    legs = ranking.itinerary_legs(offers.dedupe_by_link(matched))
+    rated = ratings.stored_ratings(read_table(spark, root, "rating_sweeps"))
+    totals = ranking.total_predicted_delay(ranking.score_legs_by_rating(legs, rated))
+
+    def counted(rows: DataFrame, name: str, *more) -> DataFrame:
+        return rows.groupBy("request_id").agg(F.count(F.lit(1)).alias(name), *more)
+
+    out = validate_requests(spark, root).select("request_id", F.col("reason").alias("invalid_reason"))
+    # every itinerary with a predicted delay is ranked, so the totals give the ranked rows
+    for rows in (counted(_responses(spark, root), "_responses"), counted(found, "n_itineraries"),
+                 counted(_offers(spark, root), "n_offers"), counted(matched, "_matched"),
+                 counted(totals, "n_ranked", F.count("price").alias("_priced"))):
+        out = out.join(rows, "request_id", "left")
+    none = lambda c: F.coalesce(F.col(c), F.lit(0)) == 0
+    outcome = F.when(F.col("invalid_reason").isNotNull(), "invalid")
+    for column, name in (("_responses", "no_response"), ("n_itineraries", "no_itinerary"), ("n_offers", "no_offer"),
+                         ("_matched", "no_match"), ("n_ranked", "unrated"), ("_priced", "unpriced")):
+        outcome = outcome.when(none(column), name)
+    return out.select("request_id", outcome.otherwise("ranked").alias("outcome"), "invalid_reason",
+                      *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_itineraries", "n_offers", "n_ranked")))
