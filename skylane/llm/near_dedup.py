@@ -70,6 +70,12 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(((a == b).mean(axis=1) - CHANCE) / (1 - CHANCE), 0, 1)
 
 
+def first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Number of the first band in which rows of registers agree; 0 also where they share none."""
+    agree = (a == b)[:, :BANDS * BAND_REGISTERS].reshape(-1, BANDS, BAND_REGISTERS)
+    return agree.all(axis=2).argmax(axis=1)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_a and set_b (128 bits that identify the set), registers."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -185,14 +191,15 @@ def _across(members: DataFrame, sets: DataFrame) -> DataFrame:
     Registers are compared in blocks, so that only promising pairs become rows.
     A band of more than BLOCK_MEMBERS is split and every two of its blocks meet
     in a group of their own, which bounds what a task holds; small bands share
-    groups of about that size.
+    groups of about that size. A pair that shares several bands comes from the
+    first one only; as its components differ, all of them are among the members.
     """
     sizes = cut_lineage(members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")))
     groups = members.count() // BLOCK_MEMBERS + 1
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     rows = (members.join(sizes, "band").withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("band", "id", "component", "n_shingles", "block", F.least("block", "other").alias("low"),
+            .select("turn", "band", "id", "component", "n_shingles", "block", F.least("block", "other").alias("low"),
                     F.greatest("block", "other").alias("high"), F.pmod("band", F.lit(groups)).alias("group")))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
@@ -202,16 +209,17 @@ def _across(members: DataFrame, sets: DataFrame) -> DataFrame:
         own, size, part, band = (right[c].to_numpy() for c in ("id", "n_shingles", "component", "band"))
         marks, found = _unpacked(right["registers"]), []
         first, end = (np.searchsorted(band, left["band"], side) for side in ("left", "right"))
-        for id_, n, component, mark, i, j in zip(left["id"], left["n_shingles"], left["component"],
-                                                 _unpacked(left["registers"]), first, end):
+        for id_, turn, n, component, mark, i, j in zip(left["id"], left["turn"], left["n_shingles"], left["component"],
+                                                       _unpacked(left["registers"]), first, end):
             at = i + np.flatnonzero((part[i:j] != component) & ((own[i:j] > id_) | (low != high))
                                     & (100 * np.minimum(size[i:j], n) >= SIMILAR_PERCENT * np.maximum(size[i:j], n)))
             at = at[estimated_similarity(marks[at], mark) >= LEAST_ESTIMATE]
+            at = at[first_shared_band(marks[at], mark) == turn]
             found.append(np.stack([np.maximum(own[at], id_), np.minimum(own[at], id_)], axis=1))
         return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["a", "b"])
 
     return (rows.join(sets.select("id", "registers"), "id").groupBy("group", "low", "high")
-            .applyInPandas(compared, "a long, b long").distinct())
+            .applyInPandas(compared, "a long, b long"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
