@@ -10,6 +10,8 @@ from skylane.functions.keys import forecast_snapshot_id, rating_snapshot_id, sta
 from skylane.functions.times import epoch_seconds, wall_clock
 from skylane.operators import enrich, forecasts, ratings, status
 from skylane.operators.common import union_all
+from skylane.session import scratch_path
+from skylane.sources.store import append_new_keys
 from skylane.tables import read_table
 
 
@@ -40,11 +42,24 @@ def natural_keys(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def ingest_route_status(spark: SparkSession, root: str) -> DataFrame:
-    """One row per stored status document (first fetch per route, day and hour)."""
+def _kept_in_store(rows: DataFrame, key: str, store: str | None) -> DataFrame:
+    """Append the rows with new keys to the table at `store`, a fresh one if None, and read it whole."""
+    spark = rows.sparkSession
+    path = store or scratch_path(spark, f"{key}-store")
+    append_new_keys(rows, path, key)
+    return spark.read.parquet(path)
+
+
+def status_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per status document: the first fetch per route, day and hour."""
     return status.status_documents(read_table(spark, root, "route_status")).select(*status.STATUS_SUMMARY)
 
 
+def ingest_route_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored status documents after adding those whose key the store lacks."""
+    return _kept_in_store(status_documents(spark, root), "status_id", store)
+
+
 FLIGHT_COLUMNS = ["status_id", "flight_id", "departure_airport", "arrival_airport", "year", "month", "day",
                   "carrier", "flight_number", "designator", "departure_local", "departure_utc",
                   "arrival_local", "arrival_utc", "flight_type", "status", "departure_gate_delay"]
@@ -74,11 +89,16 @@ def explode_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.explode_ratings(read_table(spark, root, "route_ratings"))
 
 
-def ingest_route_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """One stored rating per route and flight, first fetched figures winning."""
+def first_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """One rating per route and flight, first fetched figures winning."""
     return ratings.stored_ratings(read_table(spark, root, "route_ratings"))
 
 
+def ingest_route_ratings(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored ratings after adding those of routes and flights that the store lacks."""
+    return _kept_in_store(first_ratings(spark, root), "rating_id", store)
+
+
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One rating per route and flight, the most recently fetched figures winning."""
     return ratings.latest_ratings(read_table(spark, root, "route_ratings"))
@@ -88,9 +108,9 @@ def stored_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.forecast_snapshots(read_table(spark, root, "forecasts"))
 
 
-def ingest_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """One stored forecast snapshot per airport and fetch hour, with its span bounds."""
-    return stored_forecasts(spark, root).select(*forecasts.SNAPSHOT_SUMMARY)
+def ingest_forecasts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored forecast snapshots, one per airport and fetch hour with its span bounds, after adding new ones."""
+    return _kept_in_store(stored_forecasts(spark, root).select(*forecasts.SNAPSHOT_SUMMARY), "forecast_id", store)
 
 
 def localize_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +132,7 @@ def weather_at_departure(spark: SparkSession, root: str, tolerance: int = enrich
 def attach_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Each stored flight with its stored rating, NULL measures on a miss."""
     return (ratings.attach_ratings(flatten_flights(spark, root),
-                                   ingest_route_ratings(spark, root))
+                                   first_ratings(spark, root))
             .select("status_id", "flight_id", "rating_id", *ratings.MEASURE_COLUMNS))
 
 
@@ -120,4 +140,4 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     """One training row per stored flight: flight fields, departure weather, rating."""
     return enrich.build_training_table(flatten_flights(spark, root),
                                        stored_forecasts(spark, root),
-                                       ingest_route_ratings(spark, root))
+                                       first_ratings(spark, root))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylane.operators import connections as cx
 from skylane.operators import enrich, forecasts, models, offers, ranking, ratings, requests
-from skylane.plans.ingest import flatten_flights, ingest_route_ratings, stored_forecasts
+from skylane.plans.ingest import first_ratings, flatten_flights, stored_forecasts
 from skylane.session import cut_lineage, scratch_path
 from skylane.sources import lists
 from skylane.tables import read_table
@@ -179,7 +179,7 @@ def itinerary_legs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _totals(spark, root, keep_unscored=False):
-    scored = ranking.score_legs_by_rating(_legs(spark, root), ingest_route_ratings(spark, root))
+    scored = ranking.score_legs_by_rating(_legs(spark, root), first_ratings(spark, root))
     return ranking.total_predicted_delay(scored, keep_unscored)
 
 
@@ -233,7 +233,7 @@ def scoring_legs(spark: SparkSession, root: str) -> DataFrame:
     legs = enrich.add_local_times(_legs(spark, root))
     weather = forecasts.weather_at_departure(legs, stored_forecasts(spark, root),
                                              enrich.SEARCH_TOLERANCE)
-    return ratings.attach_ratings(weather, ingest_route_ratings(spark, root))
+    return ratings.attach_ratings(weather, first_ratings(spark, root))
 
 
 def score_legs(spark: SparkSession, root: str, algorithm: str = "naive_bayes") -> DataFrame:

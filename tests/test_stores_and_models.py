@@ -27,6 +27,32 @@ def test_first_write_wins_store_is_idempotent(spark, root):
     assert stored.select("status_id").distinct().count() == stored.count()
 
 
+def test_ingest_adds_only_new_keys_to_a_store(spark, root):
+    for job, key in ((ingest.ingest_route_status, "status_id"), (ingest.ingest_route_ratings, "rating_id"),
+                     (ingest.ingest_forecasts, "forecast_id")):
+        path = f"{_fresh()}/store"
+        whole = job(spark, root)
+        whole.where(F.xxhash64(key) % 2 == 0).write.parquet(path)  # what an earlier run left
+        again = job(spark, root, path)
+        assert again.count() == whole.count() == again.select(key).distinct().count() > 0
+        assert job(spark, root, path).exceptAll(whole).isEmpty()
+
+
+def test_lake_refresh_calls_the_service_once_per_key(spark):
+    folder = _fresh()
+    pending = spark.range(6).select(F.format_string("firstflightout/20240101/AAA%03d.json", "id").alias("file_path"))
+
+    def fetch(path):
+        with open(f"{folder}/calls", "a") as calls:
+            calls.write(path + "\n")
+        return "{}"
+
+    out = lake.refresh_lake(pending, fetch, f"{folder}/lake", partitions=2)
+    assert out.count() == 6 == len(out.collect())
+    with open(f"{folder}/calls") as calls:
+        assert len(calls.readlines()) == 6
+
+
 def test_fare_stream_processes_each_name_once(spark, root):
     folder = _fresh()
     args = (spark, root, f"{folder}/out", f"{folder}/ckpt")
