@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skylane.session import cut_lineage
 
+LINKS_PER_PART = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """id and component (the smallest id reachable) of every end of a link (columns a and b).
@@ -14,19 +16,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round sends each vertex to its smallest neighbour, follows two such
     steps, and replaces the links by those between the vertices reached. The
     links left shrink fast, also for long chains; only tables in the shared
-    folder pass from round to round.
+    folder pass from round to round. They are kept in as many partitions as the
+    links need, not as many as the texts that these came from.
     """
     links = cut_lineage(links.select("a", "b").where("a <> b").distinct())
+    parts = links.count() // LINKS_PER_PART + 1
+    stored = lambda rows: cut_lineage(rows.coalesce(parts))
+    links = links.coalesce(parts)
     members = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
     while not links.isEmpty():
         both = links.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.col("b").alias("to")),
                                               F.struct(F.col("b").alias("at"), F.col("a").alias("to"))))
                             .alias("link")).select("link.*")
-        step = cut_lineage(both.groupBy("at").agg(F.min("to").alias("to")).select("at", F.least("at", "to").alias("to")))
+        step = stored(both.groupBy("at").agg(F.min("to").alias("to")).select("at", F.least("at", "to").alias("to")))
         further = step.select(F.col("at").alias("to"), F.col("to").alias("end"))
-        step = cut_lineage(step.join(further, "to").select("at", F.col("end").alias("to")))
-        members = cut_lineage(_moved(members, step, "component"))
-        links = cut_lineage(_moved(_moved(links, step, "a"), step, "b").where("a <> b").distinct())
+        step = stored(step.join(further, "to").select("at", F.col("end").alias("to")))
+        members = stored(_moved(members, step, "component"))
+        links = stored(_moved(_moved(links, step, "a"), step, "b").where("a <> b").distinct())
     return members
 
 
