@@ -14,7 +14,9 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
+from skylane.llm.text import slices_by_bytes
 from skylane.llm.token_count import byte_symbols
 from skylane.session import cut_lineage
 from skylane.tables import read_table
@@ -49,26 +51,37 @@ def token_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int = 0) ->
     return np.append(ids, np.uint32(end_id)).astype("<u4")
 
 
+def _cut(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
+    """The pieces of cut_pieces with their ids as bytes: two an id where all of a piece's ids fit, else four."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = byte_level_encoding(vocabulary)
+        for batch in batches:
+            for part in slices_by_bytes(batch["text"]):
+                rows = []
+                for doc_id, text in zip(batch["doc_id"].iloc[part], batch["text"].iloc[part]):
+                    ids = token_ids(encoding, text)
+                    edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
+                    rows += [(doc_id, i, a, b - a, ids[a:b].astype("<u2" if ids[a:b].max() < 1 << 16 else "<u4").tobytes())
+                             for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "packed"])
+
+    return docs.select("doc_id", "text").mapInPandas(
+        cut, "doc_id long, piece int, start long, length long, packed binary")
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _unpacked(packed: pd.Series, length: pd.Series) -> pd.Series:
+    return pd.Series([np.frombuffer(x, f"<u{len(x) // n}").astype(np.int32) for x, n in zip(packed, length)], dtype=object)
+
+
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
-    """Each document's tokens in pieces: doc_id, piece, start, length, ids_crc32.
+    """Each document's tokens in pieces: doc_id, piece, start, length, ids.
 
     Documents of up to `length` tokens are one piece. Longer ones are cut so
     that all pieces but the first are full. A null text is one piece with only
     the end id.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_level_encoding(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(encoding, text)
-                edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
-                rows += [(doc_id, i, a, b - a, zlib.crc32(ids[a:b].tobytes()))
-                         for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return _cut(docs, vocabulary, length).withColumn("ids", _unpacked("packed", "length")).drop("packed")
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -179,9 +192,11 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Pieces are dealt by a hash into groups of about GROUP_PIECES and each group
     is packed by itself, so memory per task is bounded and a group's last,
-    partly filled sequence is the price. An empty table gives an empty result.
+    partly filled sequence is the price. The search sees lengths only; places
+    are joined to the pieces by a stored number, as a document may come more
+    than once. An empty table gives an empty result.
     """
-    pieces = cut_lineage(pieces)
+    pieces = cut_lineage(pieces.withColumn("number", F.monotonically_increasing_id()))
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def packed(group: pd.DataFrame) -> pd.DataFrame:
@@ -194,23 +209,33 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
                 sequence[i], offset[i] = n, at
                 at += lengths[i]
         first = int(group["group"].iloc[0]) << 32
-        return group.drop(columns="group").assign(sequence_id=sequence + first, offset=offset)
+        return group[["number"]].assign(sequence_id=sequence + first, offset=offset)
 
-    columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-            .groupBy("group").applyInPandas(packed, f"{columns}, sequence_id long, offset long"))
+    places = (pieces.select("number", "doc_id", "piece", "length",
+                            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"))
+              .groupBy("group").applyInPandas(packed, "number long, sequence_id long, offset long"))
+    return pieces.join(places, "number").drop("number")
 
 
 def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Tokenise, cut and pack documents: one row per piece with its sequence and its place there.
+    """Tokenise, cut and pack documents: one row per piece with its token ids, its sequence and its place there.
 
     tokenizers is the folder of byte_bpe_50k.json, TOKENIZER_DIR unless given.
     Rows that repeat a doc_id are packed as often as they appear.
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
-    return pack_pieces(cut_pieces(docs, os.path.join(folder, "byte_bpe_50k.json")))
+    pieces = pack_pieces(_cut(docs, os.path.join(folder, "byte_bpe_50k.json"), LENGTH))
+    return pieces.select("doc_id", "piece", "start", "length", _unpacked("packed", "length").alias("ids"),
+                         "sequence_id", "offset")
+
+
+@F.pandas_udf(LongType())
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, root, "documents"))
+    """All documents packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    return pack_documents(read_table(spark, root, "documents")).select(
+        "doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -108,6 +108,20 @@ def test_packing_is_gapless_and_complete(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_ids_are_those_of_the_whole_texts(spark):
+    texts = {1: " ".join(words(40, 3000)), 2: "a short one", 3: None}
+    rows = spark.createDataFrame([*texts.items(), (1, texts[1])], "doc_id long, text string")  # 1 comes twice
+    encoding = packing.byte_level_encoding(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    pieces = packing.pack_documents(rows).toPandas().sort_values(["doc_id", "piece"])
+    assert not pieces.duplicated(["sequence_id", "offset"]).any()
+    assert (pieces["ids"].map(len) == pieces["length"]).all()
+    for doc_id, text in texts.items():
+        own = pieces[pieces["doc_id"] == doc_id]
+        once = own.drop_duplicates("piece")
+        assert len(own) == len(once) * (2 if doc_id == 1 else 1)
+        assert np.concatenate(once["ids"].tolist()).tolist() == packing.token_ids(encoding, text).tolist()
+
+
 def test_local_search_never_adds_bins():
     draw = random.Random(3)
     lengths = [draw.randint(200, 1100) for _ in range(500)]
