@@ -17,6 +17,7 @@ from skylane.tables import read_table
 SEGMENT_BITS = 16
 BLOCK_ROWS = 1 << 16
 QUERY_ROWS = 1 << 10
+BUNDLE_PARTS = 1 << 6
 QUERIES_AT_ONCE = 32
 
 
@@ -99,24 +100,34 @@ class SegmentIndex:
         return tuple(map(np.concatenate, zip(*done)))
 
 
+def dealt(base: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables keyed by (block, bundle), so that each row of base meets each query under one key.
+
+    A key has about BLOCK_ROWS rows of base and at most BUNDLE_PARTS parts of
+    about QUERY_ROWS queries, whatever the size of the tables.
+    """
+    blocks = base.count() // BLOCK_ROWS + 1
+    parts = queries.count() // QUERY_ROWS + 1
+    bundles = (parts - 1) // BUNDLE_PARTS + 1
+    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asked = queries.groupBy(deal(parts).alias("part")).agg(F.collect_list(F.struct("id", "code")).alias("queries"))
+    return (base.withColumn("block", deal(blocks)).withColumn("bundle", each(bundles)),
+            asked.withColumn("bundle", F.pmod("part", F.lit(bundles))).withColumn("block", each(blocks)))
+
+
 def nearest_codes(base: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k rows of base nearest to each query by Hamming distance: query_id, rank, id, distance.
 
     Both tables have id and code, all codes of one width. Rows are dealt by a
-    hash into blocks of bounded size; each pair of a block of rows and one of
-    queries is searched by a segment index, and the best k of all blocks are
-    merged. Ties go to the smaller id. A query that is itself a row of base
-    finds itself. Fewer than k rows in base give fewer neighbours; an empty
-    table gives an empty result.
+    hash into blocks of bounded size and queries into bundles; each pair of a
+    block and a bundle is searched by a segment index, and the best k of all
+    blocks are merged. Ties go to the smaller id. A query that is itself a row
+    of base finds itself. Fewer than k rows in base give fewer neighbours; an
+    empty table gives an empty result.
     """
     base, queries = cut_lineage(base), cut_lineage(queries)
-    blocks = base.count() // BLOCK_ROWS + 1
-    parts = queries.count() // QUERY_ROWS + 1
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    packed = lambda rows: F.collect_list(F.struct("id", "code"))
-    asked = queries.groupBy(deal(parts).alias("part")).agg(packed(queries).alias("queries"))
-    # every block of queries meets every block of rows, so queries are copied once per block
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows, asked = dealt(base, queries)
     schema = "query_id long, id long, distance int"
 
     def searched(key: tuple, rows: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
@@ -132,8 +143,8 @@ def nearest_codes(base: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
                                                  "distance": distance}))
         return pd.concat(results) if results else pd.DataFrame(columns=["query_id", "id", "distance"])
 
-    found = (base.withColumn("block", deal(blocks)).groupBy("block")
-             .cogroup(asked.groupBy("block")).applyInPandas(searched, schema))
+    found = (rows.groupBy("block", "bundle").cogroup(asked.groupBy("block", "bundle"))
+             .applyInPandas(searched, schema))
     best = F.slice(F.array_sort(F.collect_list(F.struct("distance", "id"))), 1, k)
     return (found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best"))
             .select("query_id", (F.col("pos") + 1).alias("rank"), "col.id", "col.distance"))

@@ -177,6 +177,21 @@ def test_nearest_codes_equal_brute_force(spark):
         assert best["id"].tolist() == np.lexsort((np.arange(300), distance))[:5].tolist()
 
 
+def test_search_tasks_hold_bounded_queries_and_miss_no_pair(spark, monkeypatch):
+    for name, size in (("BLOCK_ROWS", 40), ("QUERY_ROWS", 5), ("BUNDLE_PARTS", 2)):
+        monkeypatch.setattr(hamming_search, name, size)
+    draw = np.random.default_rng(8)
+    codes = {i: draw.integers(0, 256, 4, dtype=np.uint8) for i in range(100)}
+    base = spark.createDataFrame([(i, c.tobytes()) for i, c in codes.items()], "id long, code binary")
+    queries = base.where("id < 50")
+    asked = hamming_search.dealt(base, queries)[1].groupBy("block", "bundle").count().collect()
+    assert len(asked) > 3 and max(r["count"] for r in asked) <= 2
+    found = {(r.query_id, r["rank"]): r.id for r in hamming_search.nearest_codes(base, queries, 3).collect()}
+    distance = {(q, i): int(np.bitwise_count(codes[q] ^ codes[i]).sum()) for q in range(50) for i in codes}
+    assert found == {(q, n + 1): i for q in range(50)
+                     for n, i in enumerate(sorted(codes, key=lambda i: (distance[q, i], i))[:3])}
+
+
 def test_classifiers_tell_made_up_classes_apart(spark):
     rows = []
     for i in range(600):  # made up: toxic texts hold an insult, bad ones repeat one word
