@@ -62,7 +62,10 @@ def suffix_starts(docs: DataFrame) -> DataFrame:
 
 
 def with_context(starts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add what follows the anchor (right) and what precedes it, read backwards (left): REACH words of 16 bits each."""
+    """Add what follows the anchor (right) and what precedes it, read backwards (left): REACH words of 16 bits each.
+
+    Whether the anchor is frequent is kept.
+    """
     def framed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices_by_bytes(batch["text"]):
@@ -75,13 +78,13 @@ def with_context(starts: DataFrame, docs: DataFrame) -> DataFrame:
                     for x in found:
                         after, before = x["word"] + ANCHOR_WORDS, n - x["word"]
                         out.append((x["key"], own[after:after + REACH].tobytes(),
-                                    back[before:before + REACH].tobytes(), doc_id, x["word"]))
+                                    back[before:before + REACH].tobytes(), doc_id, x["word"], x["frequent"]))
                     start += n
-                yield pd.DataFrame(out, columns=["key", "right", "left", "doc_id", "word"])
+                yield pd.DataFrame(out, columns=["key", "right", "left", "doc_id", "word", "frequent"])
 
-    found = starts.groupBy("doc_id").agg(F.collect_list(F.struct("key", "word")).alias("found"))
+    found = starts.groupBy("doc_id").agg(F.collect_list(F.struct("key", "word", "frequent")).alias("found"))
     texts = docs.select("doc_id", "text").where("text is not null").dropDuplicates(["doc_id"])
-    return texts.join(found, "doc_id").mapInPandas(framed, _SUFFIX)
+    return texts.join(found, "doc_id").mapInPandas(framed, f"{_SUFFIX}, frequent boolean")
 
 
 def context_words(contexts: pd.Series) -> np.ndarray:
@@ -154,6 +157,63 @@ def sorted_matches(suffixes: DataFrame) -> DataFrame:
     return found.where("key is null").select("doc_id", "first_word", "end_word", "also_in").unionByName(met)
 
 
+def passage_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Every run of PASSAGE_WORDS words around each suffix's anchor: hash, doc_id, first_word."""
+    right, left = context_words(rows["right"]), context_words(rows["left"])
+    # read as one line: the words before, the anchor as one entry, the words after
+    line = np.hstack([left[:, ::-1], np.zeros((len(rows), 1), np.int32), right]).astype(np.uint64)
+    line[:, REACH] = rows["key"].to_numpy().view(np.uint64)
+    hashes = np.append(combine(line.ravel(), WINDOW), np.zeros(REACH, np.uint64)).reshape(line.shape)[:, :WINDOW]
+    before = REACH - np.arange(WINDOW)
+    whole = (before <= (left >= 0).sum(axis=1)[:, None]) & (REACH - before <= (right >= 0).sum(axis=1)[:, None])
+    row, at = np.nonzero(whole)
+    return pd.DataFrame({"hash": hashes[row, at].view(np.int64), "doc_id": rows["doc_id"].to_numpy()[row],
+                         "first_word": rows["word"].to_numpy()[row] - before[at]})
+
+
+def window_matches(suffixes: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Spans of PASSAGE_WORDS that suffixes share with any other document and that stretches do not cover yet.
+
+    Hashes are reduced to their smallest and largest doc_id within each batch
+    and each task before they are dealt out, so a frequent passage costs little.
+    Only windows outside the known stretches are looked up.
+    """
+    def reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield passage_windows(batch).groupby("hash", as_index=False).agg(low=("doc_id", "min"), high=("doc_id", "max"))
+
+    def uncovered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = passage_windows(batch)
+            known = dict(zip(batch["doc_id"], batch["known"]))
+            fresh = np.ones(len(found), bool)
+            for doc_id, at in found.groupby("doc_id").indices.items():
+                if known[doc_id] is not None:
+                    first, end = np.array([(x["first_word"], x["end_word"]) for x in known[doc_id]]).T
+                    start = found["first_word"].to_numpy()[at]
+                    stretch = np.searchsorted(first, start, "right") - 1
+                    fresh[at] = (stretch < 0) | (start + PASSAGE_WORDS > end[stretch])
+            yield found[fresh].drop_duplicates()
+
+    shared = cut_lineage(suffixes.mapInPandas(reduced, "hash long, low long, high long")
+                         .groupBy("hash").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
+    known = stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "end_word"))).alias("known"))
+    return (suffixes.join(known, "doc_id", "left").mapInPandas(uncovered, "hash long, doc_id long, first_word long")
+            .join(shared, "hash")
+            .selectExpr("doc_id", "first_word", f"first_word + {PASSAGE_WORDS} as end_word",
+                        "if(low = doc_id, high, low) as also_in"))
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """Overlapping or touching spans of a document as one."""
+    by_place = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("fresh", F.coalesce((F.col("first_word") > reached).cast("int"), F.lit(1)))
+            .withColumn("stretch", F.sum("fresh").over(by_place))
+            .groupBy("doc_id", "stretch").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
+                                              F.min("also_in").alias("also_in")).drop("stretch"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, first_word, end_word, n_words, also_in for every stretch of a text that other documents share.
 
@@ -165,20 +225,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Each text keeps the suffixes at positions that only the words around them
     select, so copies keep the same ones. Those whose first words occur once
-    are dropped, the others sorted; neighbours are compared to the right and to the left.
+    are dropped, the others sorted; neighbours are compared to the right and to
+    the left. Where first words occur more than twice, other suffixes may lie
+    between two copies, so there all windows of 50 words are also compared by hash.
     """
     starts = cut_lineage(suffix_starts(docs).distinct())
     # stored before the join, so that a frequent key may be split there
-    shared = cut_lineage(starts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                         .where("low < high").select("key"))
-    suffixes = cut_lineage(with_context(starts.join(shared, "key", "left_semi"), docs))
-    spans = sorted_matches(suffixes).distinct()
-    by_place = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    reached = F.max("end_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    return (spans.withColumn("fresh", F.coalesce((F.col("first_word") > reached).cast("int"), F.lit(1)))
-            .withColumn("stretch", F.sum("fresh").over(by_place))
-            .groupBy("doc_id", "stretch").agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"),
-                                              F.min("also_in").alias("also_in"))
+    shared = cut_lineage(starts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                                   (F.count("*") > 2).alias("frequent"))
+                         .where("low < high").select("key", "frequent"))
+    suffixes = cut_lineage(with_context(starts.join(shared, "key"), docs))
+    stretches = cut_lineage(merged(sorted_matches(suffixes.drop("frequent")).distinct()))
+    return (merged(stretches.unionByName(window_matches(suffixes.where("frequent"), stretches)))
             .select("doc_id", "first_word", "end_word", (F.col("end_word") - F.col("first_word")).alias("n_words"), "also_in"))
 
 
