@@ -90,11 +90,11 @@ def test_passages_that_end_in_a_frequent_phrase_are_found(spark):
     hashes = repeated_passages.combine(repeated_passages.word_hashes([" ".join(many).encode()])[0], 15).view(np.int64)
     phrase = many[hashes.argmin():][:15]  # of so small a hash that every text selects it
     passage = words(51, 35) + phrase
-    texts = [words(100 + i, 40) + (passage if i in (0, 1) else words(300 + i, 35) + phrase) + words(500 + i, 40)
+    texts = [(passage if i in (0, 40) else words(300 + i, 35) + phrase) + words(500 + i, 40)
              for i in range(80)]
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.first_word, r.end_word, r.also_in) for r in repeated_passages.repeated_passages(rows).collect()}
-    assert found == {(0, 40, 90, 1), (1, 40, 90, 0)}
+    assert found == {(0, 0, 50, 40), (40, 0, 50, 0)}
 
 
 def test_token_counts_and_ids_equal_the_library(docs):
