@@ -51,10 +51,11 @@ def word_hashes(texts: list[bytes], fold_case: bool = True) -> tuple[np.ndarray,
 
 
 def combine(words: np.ndarray, width: int) -> np.ndarray:
-    """One hash for every run of `width` consecutive word hashes."""
-    total = np.full(max(0, len(words) - width + 1), width, dtype=np.uint64)
+    """One hash for every run of `width` consecutive word hashes; none where there are fewer words."""
+    runs = max(0, len(words) - width + 1)
+    total = np.full(runs, width, dtype=np.uint64)
     for j in range(width):
-        total += words[j:len(words) - width + 1 + j] * np.uint64(2 * j + 3)
+        total += words[j:j + runs] * np.uint64(2 * j + 3)
         total = mix(total)
     return total
 
