@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -21,9 +22,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if not SparkConf().get("spark.checkpoint.dir") and not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skylane-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="skylane-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
