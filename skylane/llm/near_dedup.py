@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.llm.components import connected_components
-from skylane.llm.text import mix, shingle_sets, slices_by_bytes
+from skylane.llm.text import arrow_slices, mix, shingle_sets
 from skylane.session import cut_lineage
 from skylane.tables import read_table
 
@@ -78,16 +79,18 @@ def first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_a and set_b (128 bits that identify the set), registers."""
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_bytes(batch["text"]):
-                sets = shingle_sets(list(batch["text"].iloc[part]), SHINGLE_WORDS)
-                sums = [[int(mix(s ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for s in sets]
+            for rows in arrow_slices(batch, "text"):
+                sets = shingle_sets(rows.column("text").to_pylist(), SHINGLE_WORDS)
+                sums = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
                         for salt in (1, 2)]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].to_numpy(), "n_shingles": [len(s) for s in sets],
-                                    "set_a": sums[0], "set_b": sums[1], "registers": [r.tobytes() for r in registers(sets)]})
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
+                     pa.array([r.tobytes() for r in registers(sets)], pa.binary())],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "registers"])
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").where("doc_id is not null").mapInArrow(
         signed, "doc_id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
@@ -119,19 +122,18 @@ def likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets reach the similarity."""
-    def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_bytes(batch["left"] + batch["right"]):
-                rows = batch.iloc[part]
-                both = [shingle_sets(list(rows[c]), SHINGLE_WORDS) for c in ("left", "right")]
+            for rows in arrow_slices(batch, "left", "right"):
+                both = [shingle_sets(rows.column(c).to_pylist(), SHINGLE_WORDS) for c in ("left", "right")]
                 shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*both)])
                 union = np.array([len(x) + len(y) for x, y in zip(*both)]) - shared
-                yield rows.loc[100 * shared >= SIMILAR_PERCENT * union, ["a", "b"]]
+                yield rows.select(["a", "b"]).filter(pa.array(100 * shared >= SIMILAR_PERCENT * union))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     of = lambda end, name: texts.select(F.col("doc_id").alias(end), F.col("text").alias(name))
-    return pairs.join(of("a", "left"), "a").join(of("b", "right"), "b").mapInPandas(verified, "a long, b long")
+    return pairs.join(of("a", "left"), "a").join(of("b", "right"), "b").mapInArrow(verified, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import LongType
 
-from skylane.llm.text import slices_by_bytes
+from skylane.llm.text import arrow_slices
 from skylane.llm.token_count import byte_symbols
 from skylane.session import cut_lineage
 from skylane.tables import read_table
@@ -53,25 +54,39 @@ def token_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int = 0) ->
 
 def _cut(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     """The pieces of cut_pieces with their ids as bytes: two an id where all of a piece's ids fit, else four."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(vocabulary)
         for batch in batches:
-            for part in slices_by_bytes(batch["text"]):
+            for part in arrow_slices(batch, "text"):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].iloc[part], batch["text"].iloc[part]):
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                     ids = token_ids(encoding, text)
                     edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                     rows += [(doc_id, i, a, b - a, ids[a:b].astype("<u2" if ids[a:b].max() < 1 << 16 else "<u4").tobytes())
                              for i, (a, b) in enumerate(zip(edges, edges[1:]))]
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "packed"])
+                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
+                                                 ["doc_id", "piece", "start", "length", "packed"])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, packed binary")
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _unpacked(packed: pd.Series, length: pd.Series) -> pd.Series:
-    return pd.Series([np.frombuffer(x, f"<u{len(x) // n}").astype(np.int32) for x, n in zip(packed, length)], dtype=object)
+def _with_ids(pieces: DataFrame) -> DataFrame:
+    """pieces with their ids as an array in place of the column packed, unpacked a few at a time."""
+    names = [c for c in pieces.columns if c != "packed"]
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in arrow_slices(batch, "packed"):
+                lengths = rows.column("length").to_pylist()
+                ids = [np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(rows.column("packed").to_pylist(), lengths)]
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()),
+                                                 pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*map(rows.column, names), lists], [*names, "ids"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "packed")
+    return pieces.mapInArrow(unpacked, f"{schema}, ids array<int>")
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFrame:
@@ -81,7 +96,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH) -> DataFr
     that all pieces but the first are full. A null text is one piece with only
     the end id.
     """
-    return _cut(docs, vocabulary, length).withColumn("ids", _unpacked("packed", "length")).drop("packed")
+    return _with_ids(_cut(docs, vocabulary, length))
 
 
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -225,8 +240,7 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     pieces = pack_pieces(_cut(docs, os.path.join(folder, "byte_bpe_50k.json"), LENGTH))
-    return pieces.select("doc_id", "piece", "start", "length", _unpacked("packed", "length").alias("ids"),
-                         "sequence_id", "offset")
+    return _with_ids(pieces).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 @F.pandas_udf(LongType())

@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BATCH_BYTES = 4 << 20
+#: Slices of Arrow batches: hashing takes about fifty bytes for each byte of text, and some kilobytes for each text.
+SLICE_BYTES, TEXT_BYTES = 1 << 20, 1000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -88,3 +92,11 @@ def slices_by_bytes(texts: Iterable[str | None], limit: int = BATCH_BYTES) -> It
             start, size = end, 0
     if start < end:
         yield slice(start, end)
+
+
+def arrow_slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about SLICE_BYTES in the named text or binary columns; a row is never cut."""
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0), np.int64) + TEXT_BYTES for c in columns)
+    edges = np.append(np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1)), batch.num_rows)
+    for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield batch.slice(start, end - start)

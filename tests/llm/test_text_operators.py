@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skylane.llm import (exact_dedup, hamming_search, near_dedup, packing, quality, repeated_passages, source_mixing,
-                         token_count, toxicity, url_filter)
+                         text, token_count, toxicity, url_filter)
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
 #: Made up for the tests: nulls, no words, odd white space, repeats, special strings, one very long word.
@@ -70,6 +70,19 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("count", range(17))
+def test_texts_of_few_words_have_as_many_shingles_as_fit(count):
+    for width in (5, 15):
+        assert len(text.combine(np.arange(count, dtype=np.uint64), width)) == max(0, count - width + 1)
+    assert [len(s) for s in text.shingle_sets([" ".join("abcdefghijklmnopq"[:count])])] == [max(count - 4, min(count, 1))]
+
+
+def test_tables_of_one_short_text(spark):
+    row = lambda text: spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(r) for r in near_dedup.near_duplicates(row("a b c")).collect()] == [(1, 1, 1)]
+    assert repeated_passages.repeated_passages(row("a b c d e f g h i j")).count() == 0
+
+
 def test_register_agreement_estimates_similarity():
     draw = np.random.default_rng(5)
     shared, a, b = (draw.integers(0, 1 << 63, n, dtype=np.uint64) for n in (600, 200, 200))
