@@ -23,16 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     parts = links.count() // LINKS_PER_PART + 1
     stored = lambda rows: cut_lineage(rows.coalesce(parts))
     links = links.coalesce(parts)
-    members = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+    members = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().coalesce(parts).withColumn("component", F.col("id"))
     while not links.isEmpty():
         both = links.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.col("b").alias("to")),
                                               F.struct(F.col("b").alias("at"), F.col("a").alias("to"))))
                             .alias("link")).select("link.*")
+        # coalesced before each shuffle, so that it writes few files
         step = stored(both.groupBy("at").agg(F.min("to").alias("to")).select("at", F.least("at", "to").alias("to")))
         further = step.select(F.col("at").alias("to"), F.col("to").alias("end"))
         step = stored(step.join(further, "to").select("at", F.col("end").alias("to")))
         members = stored(_moved(members, step, "component"))
-        links = stored(_moved(_moved(links, step, "a"), step, "b").where("a <> b").distinct())
+        links = stored(_moved(_moved(links, step, "a").coalesce(parts), step, "b").coalesce(parts).where("a <> b").distinct())
     return members
 
 

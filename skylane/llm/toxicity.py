@@ -99,7 +99,7 @@ class ToxicityModel:
         self.base = base.get(1, 0) / max(1, sum(base.values()))
         self.trees = self.calibration = None
         if len(dict(rows.where("part < 8").groupBy("toxic").count().collect())) == 2:
-            vectors = rows.withColumn("vector", array_to_vector("features")).repartition(4, "doc_id").sortWithinPartitions("doc_id")
+            vectors = rows.withColumn("vector", array_to_vector("features")).coalesce(4).sortWithinPartitions("doc_id")
             self.trees = GBTClassifier(featuresCol="vector", labelCol="toxic", maxIter=20, maxDepth=4, maxBins=32,
                                        stepSize=0.2, seed=SEED).fit(vectors.where("part < 8"))
             raw = self._raw(vectors.where("part >= 8"))
