@@ -55,6 +55,15 @@ def needed_keys(valid: DataFrame) -> DataFrame:
                                                     F.col("origin"), F.col("destination"))))
 
 
+def requested_responses(responses: DataFrame, valid: DataFrame) -> DataFrame:
+    """The stored responses, of all fetch times, whose key some valid request needs.
+
+    Taken before the current bodies are picked, so that the other bodies of the
+    lake are neither sorted nor shuffled.
+    """
+    return responses.join(needed_keys(valid).select("file_path").distinct(), "file_path", "left_semi")
+
+
 def two_day_responses(valid: DataFrame, bodies: DataFrame) -> DataFrame:
     """Per valid request, the stored non-error outbound (day D) and inbound (D + 1) bodies."""
     ok = bodies.filter(~F.col("is_error")).select(F.col("file_path").alias("_p"), "connections")

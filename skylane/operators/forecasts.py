@@ -133,7 +133,8 @@ def weather_at_departure(rows: DataFrame, snapshots: DataFrame, tolerance: int,
     Left range join on (airport, day bucket) with the residual
     seg_start <= t <= seg_end; segments are disjoint so the row count is
     kept. Both sides are shuffled by (airport, day): a hub airport spreads
-    over its days, and adaptive execution splits a hot day further.
+    over its days, and adaptive execution splits a hot day further. The first
+    snapshots, one row per airport, are broadcast.
     Adds forecast_id, slot_dt_local and the six weather columns.
     """
     segments, heads = weather_segments(snapshots, tolerance)
@@ -149,7 +150,7 @@ def weather_at_departure(rows: DataFrame, snapshots: DataFrame, tolerance: int,
                .join(seg_days, (F.col(airport) == F.col("_w_airport"))
                      & (F.col("_day") == F.col("_w_day"))
                      & tcol.between(F.col("seg_start"), F.col("seg_end")), "left")
-               .join(heads, F.col(airport) == F.col("_h_airport"), "left"))
+               .join(F.broadcast(heads), F.col(airport) == F.col("_h_airport"), "left"))
     slot = F.col("slot")
     return (out.withColumn("forecast_id", F.coalesce(
                     F.col("_w_forecast_id"),

@@ -17,7 +17,7 @@ from pyspark.ml.feature import (Bucketizer, OneHotEncoder, SQLTransformer, Strin
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.functions.times import MONTHS, WEEKDAYS
@@ -82,7 +82,9 @@ def fit_features(rows: DataFrame, weather: bool, multiclass: bool) -> PipelineMo
               Bucketizer(inputCol="delay_mean", outputCol="delay_mean_bucket",
                          splits=delay_splits(multiclass))]
     if weather:
-        stages += [Bucketizer(inputCol="temp", outputCol="temp_bucket", splits=TEMPERATURE_SPLITS),
+        stages += [SQLTransformer(statement="SELECT * EXCEPT (wind_deg), CASE WHEN wind_deg BETWEEN 0 AND 360 "
+                                            "THEN wind_deg END AS wind_deg FROM __THIS__"),
+                   Bucketizer(inputCol="temp", outputCol="temp_bucket", splits=TEMPERATURE_SPLITS),
                    Bucketizer(inputCol="wind_deg", outputCol="wind_sector", splits=WIND_SPLITS)]
     cats = categories(weather)
     stages.append(StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats],
@@ -213,11 +215,44 @@ def bundle_path(root: str, algorithm: str, date: str, weather: bool) -> str:
 
 
 def save_bundle(model: PipelineModel, root: str, algorithm: str, date: str, weather: bool) -> str:
+    """Save a bundle and then enter it in the catalogue, so that an entry always has a whole bundle."""
     path = bundle_path(root, algorithm, date, weather)
     model.write().overwrite().save(path)
+    entry = SparkSession.getActiveSession().createDataFrame([(algorithm, date, weather)], CATALOGUE)
+    entry.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_catalogue_path(root))
     return path
 
 
+CATALOGUE = "algorithm string, date string, weather boolean"
+
+
+def _catalogue_path(root: str) -> str:
+    return f"{root.rstrip('/')}/catalogue"
+
+
+def bundle_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """algorithm, date, weather and saved_at of every bundle saved below root, one row each."""
+    return (spark.read.parquet(_catalogue_path(root)).groupBy("algorithm", "date", "weather")
+            .agg(F.max("saved_at").alias("saved_at")))
+
+
+def newest_bundle(spark: SparkSession, root: str, weather: bool, algorithm: str | None = None,
+                  until: str | None = None) -> PipelineModel:
+    """The latest saved bundle with or without weather, of one algorithm or any, dated `until` (ISO text) or before.
+
+    Of bundles of one date the one saved last is taken. Fails with LookupError if none fits.
+    """
+    fitting = bundle_catalogue(spark, root).where(F.col("weather") == weather)
+    if algorithm:
+        fitting = fitting.where(F.col("algorithm") == algorithm)
+    if until:
+        fitting = fitting.where(F.col("date") <= until)
+    found = fitting.orderBy(F.desc("date"), F.desc("saved_at"), "algorithm").first()
+    if found is None:
+        raise LookupError(f"no bundle with weather={weather} below {root} fits")
+    return load_bundle(root, found["algorithm"], found["date"], weather)
+
+
 def load_bundle(root: str, algorithm: str, date: str, weather: bool) -> PipelineModel:
     return PipelineModel.load(bundle_path(root, algorithm, date, weather))
 

@@ -53,6 +53,16 @@ def score_legs_by_rating(legs: DataFrame, ratings: DataFrame) -> DataFrame:
             .withColumn("prediction", rating_rule(F.col("delay_mean"))))
 
 
+def score_all_legs_by_rating(legs: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Like score_legs_by_rating, but a leg whose flight has no rating takes the mean of its route's rated flights."""
+    routes = ratings.groupBy(F.col("departure_airport").alias("_from"), F.col("arrival_airport").alias("_to")).agg(
+        F.avg("delay_mean").alias("_route_mean"))
+    scored = score_legs_by_rating(legs, ratings).join(
+        routes, (F.col("departure_airport") == F.col("_from")) & (F.col("arrival_airport") == F.col("_to")), "left")
+    return (scored.withColumn("prediction", F.coalesce("prediction", rating_rule(F.col("_route_mean"))))
+            .drop("_from", "_to", "_route_mean"))
+
+
 def total_predicted_delay(scored_legs: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Per itinerary: 15 minutes per leg predicted late, only if every leg is scored.
 

@@ -105,8 +105,23 @@ def flatten_flights(raw: DataFrame, fields: tuple[str, ...] = tuple(FLIGHT_FIELD
     A missing gate delay (or delays struct) is 0; a missing schedule gives a
     NULL flight type. Status is not filtered.
     """
-    parts = [F.col(f"flightStatuses.{FLIGHT_FIELDS[name]}").alias(name) for name in fields]
-    docs = status_documents(raw, F.arrays_zip(*parts).alias("flights"))
+    return _flight_rows(status_documents(raw, _named_fields("flightStatuses", fields)), fields)
+
+
+def flatten_documents(stored: DataFrame, fields: tuple[str, ...] = tuple(FLIGHT_FIELDS)) -> DataFrame:
+    """The rows of `flatten_flights` from stored documents with their trimmed flights.
+
+    Of the nested flights the scan reads only what the named fields take.
+    """
+    return _flight_rows(stored.select("status_id", "departure_airport", "arrival_airport", "year", "month", "day",
+                                      _named_fields("flights", fields)), fields)
+
+
+def _named_fields(flights: str, fields: tuple[str, ...]) -> Column:
+    return F.arrays_zip(*(F.col(f"{flights}.{FLIGHT_FIELDS[name]}").alias(name) for name in fields)).alias("flights")
+
+
+def _flight_rows(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     rows = docs.select("status_id", "departure_airport", "arrival_airport", "year", "month", "day",
                        F.inline("flights"))
     if "departure_gate_delay" in fields:

@@ -51,13 +51,17 @@ def _kept_in_store(rows: DataFrame, key: str, store: str | None) -> DataFrame:
 
 
 def status_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One row per status document: the first fetch per route, day and hour."""
+    """One row per status document, without its flights: the first fetch per route, day and hour."""
     return status.status_documents(read_table(spark, root, "route_status")).select(*status.STATUS_SUMMARY)
 
 
 def ingest_route_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The stored status documents after adding those whose key the store lacks."""
-    return _kept_in_store(status_documents(spark, root), "status_id", store)
+    """A summary of the stored status documents after adding those whose key the store lacks.
+
+    The store keeps each document with its trimmed flights; `stored_flights` reads them.
+    """
+    documents = status.trimmed_documents(read_table(spark, root, "route_status"))
+    return _kept_in_store(documents, "status_id", store).select(*status.STATUS_SUMMARY)
 
 
 FLIGHT_COLUMNS = ["status_id", "flight_id", "departure_airport", "arrival_airport", "year", "month", "day",
@@ -70,6 +74,11 @@ def flatten_flights(spark: SparkSession, root: str) -> DataFrame:
     return status.flatten_flights(read_table(spark, root, "route_status")).select(*FLIGHT_COLUMNS)
 
 
+def stored_flights(spark: SparkSession, store: str) -> DataFrame:
+    """One row per flight of the status documents in the store that `ingest_route_status` keeps."""
+    return status.flatten_documents(spark.read.parquet(store)).select(*FLIGHT_COLUMNS)
+
+
 def add_local_times(spark: SparkSession, root: str) -> DataFrame:
     """Wall-clock seconds, date and clock of each stored flight's departure and arrival."""
     return (enrich.add_local_times(flatten_flights(spark, root))
@@ -109,8 +118,11 @@ def stored_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_forecasts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The stored forecast snapshots, one per airport and fetch hour with its span bounds, after adding new ones."""
-    return _kept_in_store(stored_forecasts(spark, root).select(*forecasts.SNAPSHOT_SUMMARY), "forecast_id", store)
+    """The stored forecast snapshots, one per airport and fetch hour with its span bounds, after adding new ones.
+
+    The store also keeps every slot with its local time, so `localize_forecasts` of the operators can read it.
+    """
+    return _kept_in_store(stored_forecasts(spark, root), "forecast_id", store).select(*forecasts.SNAPSHOT_SUMMARY)
 
 
 def localize_forecasts(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,13 @@ def latest_connection_responses(spark: SparkSession, root: str) -> DataFrame:
     return _bodies(spark, root).select(*cx.LAKE_COLUMNS)
 
 
+def _requested_bodies(spark, root):
+    stored = read_table(spark, root, "connection_responses")
+    return cx.current_bodies(cx.requested_responses(stored, _valid(spark, root)))
+
+
 def _responses(spark, root):
-    return cx.two_day_responses(_valid(spark, root), _bodies(spark, root))
+    return cx.two_day_responses(_valid(spark, root), _requested_bodies(spark, root))
 
 
 def two_day_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +111,7 @@ def weather_available(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_connection_lake(spark: SparkSession, root: str) -> DataFrame:
     """Lake keys that valid searches need but the lake lacks or holds as an error body."""
-    return cx.pending_lake_keys(_valid(spark, root), _bodies(spark, root))
+    return cx.pending_lake_keys(_valid(spark, root), _requested_bodies(spark, root))
 
 
 # Fares and ranking -------------------------------------------------------
@@ -178,9 +183,8 @@ def itinerary_legs(spark: SparkSession, root: str) -> DataFrame:
                                      "departure_local", "arrival_local")
 
 
-def _totals(spark, root, keep_unscored=False):
-    scored = ranking.score_legs_by_rating(_legs(spark, root), first_ratings(spark, root))
-    return ranking.total_predicted_delay(scored, keep_unscored)
+def _totals(spark, root):
+    return ranking.total_predicted_delay(ranking.score_legs_by_rating(_legs(spark, root), first_ratings(spark, root)))
 
 
 def total_predicted_delay(spark: SparkSession, root: str) -> DataFrame:
@@ -193,8 +197,8 @@ def request_statistics(spark: SparkSession, root: str) -> DataFrame:
     return ranking.request_statistics(_totals(spark, root))
 
 
-def _scored(spark, root, scale="center", keep_unscored=False):
-    return ranking.weighted_score(_totals(spark, root, keep_unscored), _valid(spark, root), scale)
+def _scored(spark, root, scale="center"):
+    return ranking.weighted_score(_totals(spark, root), _valid(spark, root), scale)
 
 
 def weighted_score(spark: SparkSession, root: str, scale: str = "center") -> DataFrame:
@@ -203,8 +207,8 @@ def weighted_score(spark: SparkSession, root: str, scale: str = "center") -> Dat
                                               "predicted_delay", "score")
 
 
-def _ranked(spark, root, scale="center", keep_unscored=False):
-    return ranking.rank_itineraries(_scored(spark, root, scale, keep_unscored))
+def _ranked(spark, root):
+    return ranking.rank_itineraries(_scored(spark, root))
 
 
 def rank_itineraries(spark: SparkSession, root: str) -> DataFrame:
@@ -221,11 +225,17 @@ def search_itineraries(spark: SparkSession, root: str, scale: str = "center") ->
     """For every valid search, its priced itineraries ranked by the traveller's weights,
     each with the predicted delay, price, duration, score and legs.
 
-    An itinerary whose legs cannot all be rated stays in the result with a
-    NULL predicted delay and score, ranked after the scored ones.
+    Legs are rated by their route's own documents, where these lack the flight
+    by the sweeps over all routes, and else by the mean of the route's rated
+    flights. An itinerary with a leg on a route without ratings stays in the result with a NULL predicted delay and score, ranked
+    after the scored ones. `search_with_saved_models` predicts with trained models instead.
     """
-    return ranking.project_results(_ranked(spark, root, scale, keep_unscored=True),
-                                   extra=("score",))
+    own = ratings.stored_ratings(read_table(spark, root, "route_ratings"))
+    swept = ratings.stored_ratings(read_table(spark, root, "rating_sweeps"))
+    rated = own.unionByName(swept.join(own.select("rating_id"), "rating_id", "left_anti"))
+    totals = ranking.total_predicted_delay(ranking.score_all_legs_by_rating(_legs(spark, root), rated), keep_unscored=True)
+    ranked = ranking.rank_itineraries(ranking.weighted_score(totals, _valid(spark, root), scale))
+    return ranking.project_results(ranked, extra=("score",))
 
 
 def scoring_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -245,22 +255,31 @@ def score_legs(spark: SparkSession, root: str, algorithm: str = "naive_bayes") -
     return models.score_with_bundles(scoring_legs(spark, root), flags, bundles)
 
 
-def score_search_with_models(spark: SparkSession, root: str, algorithm: str = "gbt") -> DataFrame:
-    """Each valid search's priced itineraries ranked with delays that trained models predict.
+def _swept(spark, root):
+    """Stored ratings and forecast snapshots of the sweeps, which cover every route and airport."""
+    return (cut_lineage(ratings.stored_ratings(read_table(spark, root, "rating_sweeps"))),
+            cut_lineage(forecasts.forecast_snapshots(read_table(spark, root, "forecast_sweeps"))))
 
-    A with-weather and a without-weather bundle are trained on the flights with
-    the ratings and forecasts of the sweeps, saved, and loaded again for scoring.
-    An itinerary with a leg that its model cannot score gives no row.
-    """
+
+def train_search_models(spark: SparkSession, root: str, folder: str, algorithm: str = "gbt",
+                        run_date: date | None = None) -> None:
+    """Train the with-weather and the without-weather bundle on all flights and save them below folder/models."""
     from skylane.plans.training import train_and_evaluate
-    rated = cut_lineage(ratings.stored_ratings(read_table(spark, root, "rating_sweeps")))
-    snapshots = cut_lineage(forecasts.forecast_snapshots(read_table(spark, root, "forecast_sweeps")))
+    rated, snapshots = _swept(spark, root)
     flights = cut_lineage(enrich.build_training_table(flatten_flights(spark, root), snapshots, rated))
-    folder, today = scratch_path(spark, "search-models"), date.today()
-    bundles = {}
     for weather in (True, False):
-        train_and_evaluate(flights, f"{folder}/models", f"{folder}/run_log", algorithm, weather, run_date=today)
-        bundles[weather] = models.load_bundle(f"{folder}/models", algorithm, today.isoformat(), weather)
+        train_and_evaluate(flights, f"{folder}/models", f"{folder}/run_log", algorithm, weather, run_date=run_date)
+
+
+def search_with_saved_models(spark: SparkSession, root: str, folder: str, algorithm: str | None = None) -> DataFrame:
+    """Each valid search's priced itineraries, ranked with delays that the newest saved bundles predict.
+
+    Nothing is trained here: folder/models holds what `train_search_models` or
+    other training runs saved. An itinerary with a leg that its model cannot
+    score gives no row.
+    """
+    bundles = {weather: models.newest_bundle(spark, f"{folder}/models", weather, algorithm) for weather in (True, False)}
+    rated, snapshots = _swept(spark, root)
     legs = cut_lineage(_legs(spark, root))
     described = ratings.attach_ratings(
         forecasts.weather_at_departure(enrich.add_local_times(legs), snapshots, enrich.SEARCH_TOLERANCE), rated)
@@ -276,6 +295,13 @@ def score_search_with_models(spark: SparkSession, root: str, algorithm: str = "g
         "duration_min", "predicted_delay", "score")
 
 
+def score_search_with_models(spark: SparkSession, root: str, algorithm: str = "gbt") -> DataFrame:
+    """Train and save both bundles, then rank all searches with the saved ones."""
+    folder = scratch_path(spark, "search-models")
+    train_search_models(spark, root, folder, algorithm)
+    return search_with_saved_models(spark, root, folder)
+
+
 def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How far every search got, from rejected input to ranked results, with the counts on the way."""
     found = cut_lineage(itineraries(spark, root))

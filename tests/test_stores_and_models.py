@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from skylane.operators import planning
-from skylane.plans import edges, ingest, training
+from skylane.operators import connections, forecasts, models, planning, requests
+from skylane.plans import edges, ingest, search, training
 from skylane.sources import lake, store
 from skylane.sources.fetch import fetch_payloads
 from skylane.streaming import fare_files
+from tests.conftest import data_root
 
 
 def _fresh() -> str:
@@ -30,14 +34,97 @@ def test_first_write_wins_store_is_idempotent(spark, root):
 def test_ingest_adds_only_new_keys_to_a_store(spark, root):
     for job, key in ((ingest.ingest_route_status, "status_id"), (ingest.ingest_route_ratings, "rating_id"),
                      (ingest.ingest_forecasts, "forecast_id")):
-        path = f"{_fresh()}/store"
-        whole = job(spark, root)
-        whole.where(F.xxhash64(key) % 2 == 0).write.parquet(path)  # what an earlier run left
+        path, full = f"{_fresh()}/store", f"{_fresh()}/full"
+        whole = job(spark, root, full)
+        spark.read.parquet(full).where(F.xxhash64(key) % 2 == 0).write.parquet(path)  # what an earlier run left
         again = job(spark, root, path)
         assert again.count() == whole.count() == again.select(key).distinct().count() > 0
         assert job(spark, root, path).exceptAll(whole).isEmpty()
 
 
+def test_flights_read_from_the_store_equal_those_of_the_documents(spark, root):
+    path = f"{_fresh()}/status"
+    ingest.ingest_route_status(spark, root, path)
+    stored, fetched = ingest.stored_flights(spark, path), ingest.flatten_flights(spark, root)
+    assert stored.count() == fetched.count() > 0
+    assert stored.exceptAll(fetched).isEmpty()
+
+
+def test_stored_forecasts_keep_their_slots(spark, root):
+    path = f"{_fresh()}/forecasts"
+    ingest.ingest_forecasts(spark, root, path)
+    slots = forecasts.localize_forecasts(spark.read.parquet(path))
+    assert not slots.isEmpty() and slots.exceptAll(ingest.localize_forecasts(spark, root)).isEmpty()
+
+
+def test_lake_reads_only_the_partitions_of_the_requests(spark, root):
+    path = f"{_fresh()}/lake"
+    responses = spark.read.parquet(f"{root}/connection_responses.parquet")
+    lake.write_connection_lake(responses, path)
+    valid = requests.valid_requests(spark.read.parquet(f"{root}/search_requests.parquet"))
+    one = valid.where(F.col("request_id") == connections.two_day_responses(
+        valid, connections.current_bodies(responses)).first()["request_id"])
+    read = lake.read_requested(spark, path, connections.needed_keys(one))
+    found = connections.two_day_responses(one, connections.current_bodies(read))
+    want = connections.two_day_responses(one, connections.current_bodies(responses))
+    assert found.count() > 0 and sorted(found.drop("connections").collect()) == sorted(want.drop("connections").collect())
+    assert "dynamicpruning" in read._jdf.queryExecution().toString().lower()
+
+
+def test_lake_refresh_keeps_the_steps_before_a_stop(spark):
+    folder = _fresh()
+    pending = spark.range(12).select(F.format_string("firstflightout/20240101/AAA%03d.json", "id").alias("file_path"))
+
+    def fetch(path):  # made-up service that ends the job at one key
+        with open(f"{folder}/calls", "a") as calls:
+            calls.write(path + "\n")
+        if path.endswith("007.json") and not os.path.exists(f"{folder}/again"):
+            raise SystemExit
+        return "{}"
+
+    with pytest.raises(Exception):
+        lake.refresh_lake(pending, fetch, f"{folder}/lake", partitions=1, steps=6)
+    kept = {r.file_path for r in spark.read.parquet(f"{folder}/lake").select("file_path").collect()}
+    open(f"{folder}/again", "w").close()
+    missing = pending.where(~F.col("file_path").isin(list(kept)))
+    lake.refresh_lake(missing, fetch, f"{folder}/lake", partitions=1, steps=2)
+    assert 0 < len(kept) < 12 and spark.read.parquet(f"{folder}/lake").count() == 12
+    with open(f"{folder}/calls") as calls:
+        names = calls.read().split()
+    assert all(names.count(path) == 1 for path in kept)
+
+
+def test_search_uses_the_newest_saved_models_and_trains_none(spark, root, monkeypatch):
+    folder = _fresh()
+    for day in (date(2024, 5, 1), date(2024, 6, 1)):
+        search.train_search_models(spark, root, folder, "naive_bayes", day)
+    loaded = []
+    monkeypatch.setattr(models, "fit_bundle", None)
+    load = models.load_bundle
+    monkeypatch.setattr(models, "load_bundle", lambda *names: loaded.append(names[1:]) or load(*names))
+    rows = search.search_with_saved_models(spark, root, folder).collect()
+    assert sorted(loaded) == [("naive_bayes", "2024-06-01", False), ("naive_bayes", "2024-06-01", True)]
+    assert rows and all(r.predicted_delay in (0, 15, 30) for r in rows)
+    models.newest_bundle(spark, f"{folder}/models", True, until="2024-05-31")
+    assert loaded[-1] == ("naive_bayes", "2024-05-01", True)
+    with pytest.raises(LookupError):
+        models.newest_bundle(spark, f"{folder}/models", True, "gbt")
+
+
+def test_one_wrong_wind_direction_does_not_end_a_fit(spark, root):
+    row = {"departure_airport": "AAA", "arrival_airport": "BBB", "carrier": "XX", "departure_local": "2024-01-01T10:00:00.000",
+           "arrival_local": "2024-01-01T12:00:00.000", "delay_mean": 3.0, "all_punctual_cumulative": 1.0, "all_delay_cumulative": 1.0,
+           "temp": 280.0, "humidity": 50.0, "pressure": 1000.0, "condition": "Rain", "wind_speed": 3.0}
+    rows = spark.createDataFrame([row | {"wind_deg": float(d)} for d in (0, 90, 200, 360, 361)])
+    assert models.fit_features(rows, weather=True, multiclass=False).transform(rows).count() == 4
+
+
+def test_most_priced_itineraries_have_a_delay(spark):
+    rows = search.search_itineraries(spark, data_root("sf0.1")).where("price is not null")
+    known, total = rows.selectExpr("count(predicted_delay)", "count(*)").first()
+    assert known > 0.8 * total > 0
+
+
 def test_lake_refresh_calls_the_service_once_per_key(spark):
     folder = _fresh()
     pending = spark.range(6).select(F.format_string("firstflightout/20240101/AAA%03d.json", "id").alias("file_path"))
