@@ -11,7 +11,7 @@ from skylane.functions.times import epoch_seconds, wall_clock
 from skylane.operators import enrich, forecasts, ratings, status
 from skylane.operators.common import union_all
 from skylane.session import scratch_path
-from skylane.sources.store import append_new_keys
+from skylane.sources.store import append_new_keys, read_stored
 from skylane.tables import read_table
 
 
@@ -153,3 +153,24 @@ def build_training_table(spark: SparkSession, root: str) -> DataFrame:
     return enrich.build_training_table(flatten_flights(spark, root),
                                        stored_forecasts(spark, root),
                                        first_ratings(spark, root))
+
+
+def extend_training_table(flights: DataFrame, snapshots: DataFrame, rated: DataFrame, path: str) -> None:
+    """Append training rows of the flights whose status document the table at path lacks.
+
+    Only those flights are joined to weather and ratings. Documents are stored
+    once and never change, so all flights of one are in the table or none;
+    a run that stops before its commit leaves the table as it was. Rows keep the
+    weather and rating that were known when they were added.
+    """
+    stored = read_stored(flights.sparkSession, path)
+    if stored is not None:
+        flights = flights.join(stored.select("status_id").distinct(), "status_id", "left_anti")
+    enrich.build_training_table(flights, snapshots, rated).write.mode("append").parquet(path)
+
+
+def write_training_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The stored training table after adding the flights it lacks; a fresh table if path is None."""
+    path = path or scratch_path(spark, "training-table")
+    extend_training_table(flatten_flights(spark, root), stored_forecasts(spark, root), first_ratings(spark, root), path)
+    return spark.read.parquet(path)

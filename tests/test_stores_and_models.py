@@ -50,6 +50,18 @@ def test_flights_read_from_the_store_equal_those_of_the_documents(spark, root):
     assert stored.exceptAll(fetched).isEmpty()
 
 
+def test_two_partial_runs_of_the_training_table_equal_one_whole_run(spark, root):
+    path = f"{_fresh()}/training"
+    flights, known = ingest.flatten_flights(spark, root), (ingest.stored_forecasts(spark, root), ingest.first_ratings(spark, root))
+    ingest.extend_training_table(flights.where("month <= 3"), *known, path)
+    first = spark.read.parquet(path).count()
+    both = ingest.write_training_table(spark, root, path)
+    whole = ingest.build_training_table(spark, root)
+    assert 0 < first < both.count() == whole.count()
+    assert both.exceptAll(whole).isEmpty()
+    assert ingest.write_training_table(spark, root, path).count() == whole.count()
+
+
 def test_stored_forecasts_keep_their_slots(spark, root):
     path = f"{_fresh()}/forecasts"
     ingest.ingest_forecasts(spark, root, path)
