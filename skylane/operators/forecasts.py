@@ -174,3 +174,29 @@ def weather_available(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
                     .select("request_id", "origin", "departure_date",
                             F.coalesce(F.col("_max_dt_1") >= cutoff, F.lit(False))
                              .alias("weather_available")))
+
+
+def forecast_drift(snapshots: DataFrame) -> DataFrame:
+    """Per lead_day, how far earlier forecasts of an airport and hour lie from the last fetched one.
+
+    lead_day counts the whole days from a forecast's fetch to its hour. An hour is
+    in the few days' snapshots before it only, so its window stays small. Values
+    missing on either side are left out of their measure.
+    """
+    fetched = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("fetched_at"))
+    first_of_hour = F.filter("slots", lambda s, i: s["dt"].isNotNull()
+                             & (F.array_position(F.col("slots.dt"), s["dt"]) == i + 1))
+    s = F.col("s")
+    number = lambda value: F.when(~F.isnan(value), value)
+    slots = (snapshots.select("airport", fetched.alias("fetched"), "fetch_id", F.explode(first_of_hour).alias("s"))
+             .select("airport", "fetched", "fetch_id", s["dt"].alias("dt"),
+                     F.struct(number(s["main"]["temp"]).alias("temp"), number(s["wind"]["speed"]).alias("wind"),
+                              F.get(s["weather"], 0)["main"].alias("condition")).alias("own")))
+    hour = Window.partitionBy("airport", "dt")
+    order = F.struct("fetched", "fetch_id")
+    earlier = (slots.withColumns({"final": F.max_by("own", order).over(hour), "last": F.max(order).over(hour)})
+               .where(order != F.col("last")))
+    change = lambda name: F.avg(F.abs(F.col(f"own.{name}") - F.col(f"final.{name}"))).alias(f"{name}_change")
+    return (earlier.groupBy(F.floor((F.col("dt") - F.col("fetched")) / SECONDS_PER_DAY).cast("int").alias("lead_day"))
+            .agg(F.count("*").alias("n_slots"), change("temp"), change("wind"),
+                 (100 * F.avg((F.col("own.condition") != F.col("final.condition")).cast("int"))).alias("condition_changed")))

@@ -207,3 +207,36 @@ DEDUPE_COLUMNS = ["request_id", "link", "connection_id", "variant_1", "variant_2
 def deduped_view(deduped: DataFrame) -> DataFrame:
     return matched_view(deduped.drop("o_link").withColumn("o_link", F.col("link"))).select(
         *DEDUPE_COLUMNS)
+
+
+def unpriced_itineraries(itineraries: DataFrame, variants: DataFrame, offers: DataFrame) -> DataFrame:
+    """Itineraries that no offer priced, each with the first thing that failed.
+
+    variants are normalised; offers are all that were fetched, timed or not. The
+    variants of a request with the same four clock times are put into one row,
+    so each itinerary meets one row and is judged there.
+    """
+    matched = (match_offers(itineraries, variants).groupBy("request_id", "connection_id", "variant_1", "variant_2")
+               .agg(F.max(F.col("o_price").isNotNull()).alias("priced"))
+               .select(*(F.col(c).alias(f"m_{c}") for c in ("request_id", "connection_id", "variant_1", "variant_2")), "priced"))
+    clocks = ["dep_1", "arr_1", "dep_2", "arr_2"]
+    timed = (variants.groupBy(F.col("request_id").alias("o_request_id"), *clocks)
+             .agg(F.collect_set(F.struct("code_1", "code_2", "number_1", "number_2")).alias("alike")))
+    fetched = offers.select(F.col("request_id").alias("f_request_id")).distinct()
+    it = itinerary_pass(itineraries)
+    same_time, same_trip = F.col("request_id") == F.col("o_request_id"), F.col("request_id") == F.col("m_request_id")
+    for c in clocks:
+        same_time = same_time & F.col(f"clk_{c}").eqNullSafe(F.col(c))
+    for c in ("connection_id", "variant_1", "variant_2"):
+        same_trip = same_trip & F.col(c).eqNullSafe(F.col(f"m_{c}"))
+    carriers = F.filter("alike", lambda o: o["code_1"].eqNullSafe(F.col("carrier_1")) & o["code_2"].eqNullSafe(F.col("carrier_2")))
+    # the numbers each pass compares; passes 1 and 3 have the first, pass 2 compares none
+    first, second = F.col("pass").isin(1, 3), F.col("pass") != 2
+    numbers = F.exists(carriers, lambda o: (~first | o["number_1"].eqNullSafe(F.col("int_1")))
+                       & (~second | o["number_2"].eqNullSafe(F.col("int_2"))))
+    reason = (F.when(F.col("f_request_id").isNull(), "no_offer_file").when(F.col("alike").isNull(), "no_time_match")
+              .when(F.size(carriers) == 0, "carrier_mismatch").when(~numbers, "number_mismatch")
+              .when(F.col("priced").isNull(), "offer_taken").otherwise("no_price"))
+    return (it.join(matched, same_trip, "left").where(~F.coalesce("priced", F.lit(False)))
+            .join(timed, same_time, "left").join(fetched, F.col("request_id") == F.col("f_request_id"), "left")
+            .select("request_id", "connection_id", "variant_1", "variant_2", reason.alias("reason")))

@@ -72,6 +72,8 @@ FLIGHT_FIELDS = {
     "flight_type": "schedule.flightType", "status": "status",
     "departure_gate_delay": "delays.departureGateDelayMinutes",
 }
+# Fields that only some jobs ask for.
+FURTHER_FIELDS = {"arrival_gate_delay": "delays.arrivalGateDelayMinutes"}
 
 
 def status_documents(raw: DataFrame, *extra: Column) -> DataFrame:
@@ -118,14 +120,14 @@ def flatten_documents(stored: DataFrame, fields: tuple[str, ...] = tuple(FLIGHT_
 
 
 def _named_fields(flights: str, fields: tuple[str, ...]) -> Column:
-    return F.arrays_zip(*(F.col(f"{flights}.{FLIGHT_FIELDS[name]}").alias(name) for name in fields)).alias("flights")
+    paths = FLIGHT_FIELDS | FURTHER_FIELDS
+    return F.arrays_zip(*(F.col(f"{flights}.{paths[name]}").alias(name) for name in fields)).alias("flights")
 
 
 def _flight_rows(docs: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     rows = docs.select("status_id", "departure_airport", "arrival_airport", "year", "month", "day",
                        F.inline("flights"))
-    if "departure_gate_delay" in fields:
-        rows = rows.fillna(0, ["departure_gate_delay"])
+    rows = rows.fillna(0, [name for name in fields if name.endswith("_gate_delay")])
     if {"carrier", "flight_number"} <= set(fields):
         rows = rows.withColumn("designator", F.concat("carrier", "flight_number"))
     return rows

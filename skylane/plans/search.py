@@ -163,6 +163,12 @@ def match_offers(spark: SparkSession, root: str) -> DataFrame:
     return offers.matched_view(_matched(spark, root))
 
 
+def unpriced_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """Itineraries of valid searches that no fare offer priced, each with the reason."""
+    return offers.unpriced_itineraries(cut_lineage(itineraries(spark, root)), cut_lineage(normalized_offers(spark, root)),
+                                       _offers(spark, root))
+
+
 def _deduped(spark, root):
     return offers.dedupe_by_link(_matched(spark, root))
 

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["airports", "airlines", "routes", "route_status", "route_ratings", "forecasts",
-          "search_requests", "connection_responses", "fare_offers", "fare_pages", "fare_files"]
+          "search_requests", "connection_responses", "fare_offers", "fare_pages", "fare_files",
+          "rating_sweeps", "forecast_sweeps"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
