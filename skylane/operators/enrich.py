@@ -53,3 +53,13 @@ def build_training_table(flights: DataFrame, snapshots: DataFrame, ratings: Data
     weather = weather_at_departure(timed, snapshots, tolerance)
     rated = attach_ratings(weather, ratings)
     return rated.select(*TRAINING_COLUMNS)
+
+
+def training_changes(table: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of a training table that an earlier state lacks (change 'added') or has with other weather or ratings ('changed')."""
+    measures = WEATHER_COLUMNS + MEASURE_COLUMNS
+    values = F.struct(*measures)
+    old = earlier.select(F.col("status_id").alias("_status"), F.col("flight_id").alias("_flight"), values.alias("_old"))
+    return (table.join(old, (F.col("status_id") == F.col("_status")) & F.col("flight_id").eqNullSafe(F.col("_flight")), "left")
+            .withColumn("change", F.when(F.col("_status").isNull(), "added").when(~values.eqNullSafe(F.col("_old")), "changed"))
+            .where("change is not null").select("change", *TRAINING_COLUMNS))

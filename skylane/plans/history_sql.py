@@ -1,11 +1,11 @@
-"""Reference SQL for DuckDB of the jobs on flight history, forecast drift and unpriced itineraries.
+"""Reference SQL for DuckDB of the jobs on flight history, forecast drift, unpriced itineraries and training table updates.
 
 Written as brute force: every pair of rows is compared, then counted or the best one taken.
 """
 
 from __future__ import annotations
 
-from skylane.plans.oracles import FLIGHTS, MATCHES, STORED_FORECASTS, VALID_REQUESTS, VARIANTS
+from skylane.plans.oracles import FLIGHTS, MATCHES, STORED_FORECASTS, TRAINING_TABLE_CTE, VALID_REQUESTS, VARIANTS
 
 _TIME = "try_strptime(substr({}, 1, 19), '%Y-%m-%dT%H:%M:%S')".format
 
@@ -111,6 +111,16 @@ SELECT request_id, connection_id, variant_1, variant_2,
             ELSE 'no_price' END AS reason
 FROM classed c WHERE NOT EXISTS (SELECT 1 FROM matched m WHERE m.{_SAME_TRIP} AND m.price IS NOT NULL)"""
 
+_BEFORE_CUTOFF = TRAINING_TABLE_CTE
+for _table in ("route_status", "forecasts", "route_ratings"):
+    _BEFORE_CUTOFF = _BEFORE_CUTOFF.replace(
+        f"FROM {_table}", f"FROM (SELECT * FROM {_table} WHERE fetched_at < TIMESTAMP '2024-04-01')")
+
+TRAINING_CHANGES = f"""
+WITH whole AS (WITH {TRAINING_TABLE_CTE} SELECT * FROM training), old AS (WITH {_BEFORE_CUTOFF} SELECT * FROM training)
+SELECT CASE WHEN status_id IN (SELECT status_id FROM old) THEN 'changed' ELSE 'added' END AS change, *
+FROM (SELECT * FROM whole EXCEPT ALL SELECT * FROM old)"""
+
 HISTORY_SQL = {
     "latest_flight_states": "WITH " + STATES + "\nSELECT * FROM states",
     "punctuality_before_flight": PUNCTUALITY,
@@ -118,4 +128,5 @@ HISTORY_SQL = {
     "find_trips_from_history": TRIPS_FROM_HISTORY,
     "forecast_drift": FORECAST_DRIFT,
     "unpriced_itineraries": UNPRICED,
+    "refresh_training_table": TRAINING_CHANGES,
 }

@@ -174,3 +174,25 @@ def write_training_table(spark: SparkSession, root: str, path: str | None = None
     path = path or scratch_path(spark, "training-table")
     extend_training_table(flatten_flights(spark, root), stored_forecasts(spark, root), first_ratings(spark, root), path)
     return spark.read.parquet(path)
+
+
+def refresh_training_table(spark: SparkSession, root: str, cutoff: str = "2024-04-01T00:00", table: str | None = None,
+                           target: str | None = None) -> DataFrame:
+    """Write the training table anew over all documents and return the rows that are new or have other weather or ratings.
+
+    They are compared with the stored table or, without one, with the table over
+    the documents fetched before cutoff. The new table goes to the folder target,
+    a fresh one if None; the old one stays until readers move on, so a run that
+    stops neither loses nor repeats a row.
+    """
+    if table is None:
+        status_docs, forecast_docs, rating_docs = (
+            read_table(spark, root, name).where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp_ntz"))
+            for name in ("route_status", "forecasts", "route_ratings"))
+        earlier = enrich.build_training_table(status.flatten_flights(status_docs).select(*FLIGHT_COLUMNS),
+                                              forecasts.forecast_snapshots(forecast_docs), ratings.stored_ratings(rating_docs))
+    else:
+        earlier = spark.read.parquet(table)
+    target = target or scratch_path(spark, "training-table")
+    build_training_table(spark, root).write.parquet(target)
+    return enrich.training_changes(spark.read.parquet(target), earlier)

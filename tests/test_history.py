@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from skylane.operators import history
 from skylane.plans import history as jobs
-from skylane.plans import search
+from skylane.plans import ingest, search
 from skylane.plans.history_sql import HISTORY_SQL
 from skylane.streaming import flight_states
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
 
 
+ELSEWHERE = {"unpriced_itineraries": search.unpriced_itineraries, "refresh_training_table": ingest.refresh_training_table}
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(HISTORY_SQL))
 def test_job_matches_brute_force(spark, scale, name):
     root = data_root(scale)
-    got, columns = rows_of_spark(getattr(search if name == "unpriced_itineraries" else jobs, name)(spark, root))
+    got, columns = rows_of_spark((ELSEWHERE.get(name) or getattr(jobs, name))(spark, root))
     want = rows_of_duck(duck(root), HISTORY_SQL[name], columns)
     assert got == want, f"{name}: {sum(got.values())} vs {sum(want.values())} rows\n" + diff(got, want)
 
@@ -54,3 +57,10 @@ def test_equal_delay_still_connects(spark):
                                     "carrier string, flight_number string, departure_airport string, arrival_airport string, "
                                     "status string, arrival_gate_delay int")
     assert [tuple(r) for r in history.missed_connection_risk(legs, flights).collect()] == [(1, "c", 30, 4, 2, 0.5)]
+
+
+def test_refresh_at_both_ends_of_time(spark, root):
+    whole = ingest.build_training_table(spark, root).count()
+    assert ingest.refresh_training_table(spark, root, "2999-01-01T00:00").isEmpty()
+    first = ingest.refresh_training_table(spark, root, "1999-01-01T00:00")
+    assert first.where("change = 'added'").count() == first.count() == whole > 0
