@@ -27,6 +27,24 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _digest(norm: str) -> Column:
+    return F.unhex(F.sha2(norm, 256))
+
+
+def _hashed_and_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """doc_id, digest of the documents that got as far as the whole text; digest, keep_id, group_size of shared texts."""
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm"))
+    keys = cut_lineage(texts.select("doc_id", F.length("norm").alias("chars"),
+                                    F.xxhash64(F.substring("norm", 1, PREFIX_CHARS)).alias("prefix")))
+    same_length = _shared(keys, ["chars"])
+    same_prefix = _shared(keys.join(same_length, "chars", "left_semi"), ["chars", "prefix"])
+    survivors = keys.join(same_prefix, ["chars", "prefix"], "left_semi").select("doc_id").distinct()
+    hashed = cut_lineage(texts.join(survivors, "doc_id", "left_semi").select("doc_id", _digest("norm").alias("digest")))
+    return hashed, cut_lineage(hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+                               .where("group_size > 1"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that shares its text with another: doc_id, keep_id, group_size.
 
@@ -37,17 +55,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     one group. Rows that repeat a doc_id count as members; rows without a
     doc_id are left out. An empty table gives an empty result.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("norm"))
-    keys = cut_lineage(texts.select("doc_id", F.length("norm").alias("chars"),
-                                    F.xxhash64(F.substring("norm", 1, PREFIX_CHARS)).alias("prefix")))
-    same_length = _shared(keys, ["chars"])
-    same_prefix = _shared(keys.join(same_length, "chars", "left_semi"), ["chars", "prefix"])
-    survivors = keys.join(same_prefix, ["chars", "prefix"], "left_semi").select("doc_id").distinct()
-    hashed = cut_lineage(texts.join(survivors, "doc_id", "left_semi")
-                         .select("doc_id", F.unhex(F.sha2("norm", 256)).alias("digest")))
-    groups = cut_lineage(hashed.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                         .where("group_size > 1"))
+    hashed, groups = _hashed_and_groups(docs, id_col, text_col)
     return hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
 
 
@@ -66,11 +74,18 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
-def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with the one that stays in its place, the group's size and the text's digest."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    digests = docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
+def duplicate_report(docs: DataFrame) -> DataFrame:
+    """Every row of docs with the doc_id that stays in its place, the group's size and the text's digest.
+
+    Rows meet their group by the digest, so rows that repeat a doc_id stay apart.
+    """
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("norm")).select("doc_id", _digest("norm").alias("digest"))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return digests.join(exact_duplicates(docs), "doc_id", "left").select(
+    return texts.join(_hashed_and_groups(docs)[1], "digest", "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"), "text_sha256")
+        (F.col("doc_id") == keep_id).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """The duplicate report of all documents."""
+    return duplicate_report(read_table(spark, root, "documents").select("doc_id", "text"))

@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
+from tiktoken_ext.openai_public import r50k_pat_str
 
 from skylane.llm.text import arrow_slices
 from skylane.llm.token_count import byte_symbols
@@ -25,8 +26,6 @@ from skylane.tables import read_table
 LENGTH = 2048
 GROUP_PIECES = 8192
 SEARCH_ROUNDS = 20
-#: The split pattern of the byte-level vocabulary, with possessive repeats.
-SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 @lru_cache(maxsize=2)
@@ -43,7 +42,7 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
         raise ValueError(f"{path}: ids do not follow the order of merges")
     to_byte = {symbol: bytes([b]) for b, symbol in enumerate(byte_symbols())}
     ranks = {b"".join(map(to_byte.__getitem__, token)): i for token, i in vocab.items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("byte-level", pat_str=r50k_pat_str, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int = 0) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skylane.session import cut_lineage
 from skylane.tables import read_table
 
-#: Most labelled, and most unlabelled, documents that the classifiers are fitted on.
+#: Most labelled documents that the classifiers are fitted on.
 TRAINING_DOCUMENTS = 20_000
 ROUNDS = 3
 CONFIDENT = 0.95
@@ -71,9 +71,9 @@ class QualityModel:
     def __init__(self, docs: DataFrame, rounds: int = ROUNDS):
         """docs has doc_id, lang, source, text and quality: 0, 1 or, for the documents that only get pseudo-labels, null.
 
-        In each round both views are fitted and score the unlabelled documents.
+        In each round both views are fitted and score all unlabelled documents.
         Where one is confident, the other learns from its verdict in the next
-        round. A fifth of the labelled documents is left out of this; it
+        round. Only the views are stored; pseudo-labels follow from the last models. A fifth of the labelled documents is left out of this; it
         calibrates the combination. Labels of one kind only give a constant score.
         """
         fold = F.when(F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), 1).otherwise(0)
@@ -92,11 +92,9 @@ class QualityModel:
         for _ in range(rounds):
             self.views = {view: _fit(taught.where(F.col(f"{view}_label").isNotNull()), view, f"{view}_label")
                           for view in ("content", "page")}
-            scored = self._view_scores(taught)
-            taught = cut_lineage(scored.withColumns({
+            taught = self._view_scores(training).withColumns({
                 "content_label": F.coalesce("quality", _confident(F.col("page_score"))),
-                "page_label": F.coalesce("quality", _confident(F.col("content_score"))),
-            }).select(*taught.columns))
+                "page_label": F.coalesce("quality", _confident(F.col("content_score")))})
         self.combined = _fit(self._both_scores(calibration), "both", "quality")
 
     def _view_scores(self, rows: DataFrame) -> DataFrame:
@@ -133,13 +131,14 @@ def _confident(score: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model from TRAINING_DOCUMENTS labelled and as many unlabelled documents at most, chosen by a hash of their id."""
+    """A model from all documents, of which TRAINING_DOCUMENTS labelled ones at most, chosen by a hash of their id, keep their label.
+
+    The others take part like documents without one. An empty table gives a model whose scores are 0.
+    """
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    others = docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti").withColumn(
-        "quality", F.lit(None).cast("int"))
-    chosen = [rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
-                         < 1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(1, rows.count()))) for rows in (known, others)]
-    return QualityModel(docs.select("doc_id", "lang", "source", "text").join(chosen[0].unionByName(chosen[1]), "doc_id"))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
+                         < 1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(1, known.count())))
+    return QualityModel(docs.where("doc_id is not null").select("doc_id", "lang", "source", "text").join(chosen, "doc_id", "left"))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

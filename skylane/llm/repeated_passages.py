@@ -25,20 +25,23 @@ _SPAN = "doc_id long, first_word long, end_word long, also_in long"
 
 
 def selected(runs: np.ndarray) -> np.ndarray:
-    """Positions of the smallest hash of every WINDOW consecutive ones, the first of equals.
+    """One position for every WINDOW consecutive hashes, chosen by these alone, so that shared passages share positions.
 
-    Where one word repeats, every position has the same hash and would be
-    selected; of such a stretch each REACH-th position and the last remain.
+    It is the first of the smallest hashes. Where a window begins within a
+    repetition of that hash, as one repeated word gives, it is the repetition's
+    last position. Windows with one hash throughout share every REACH-th position.
     """
     if not len(runs):
         return np.zeros(0, np.int64)
     size = min(WINDOW, len(runs))
     windows = np.lib.stride_tricks.sliding_window_view(runs, size)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    same = (np.diff(at, prepend=-2) == 1) & (runs[at] == runs[np.maximum(at - 1, 0)])
-    start = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
-    last = ~np.append(same[1:], False)
-    return at[~same | last | ((np.arange(len(at)) - start) % REACH == 0)]
+    start = np.arange(len(windows))
+    first = windows.argmin(axis=1) + start
+    begins = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+    repetition = np.searchsorted(begins, first, "right") - 1
+    begin, end = begins[repetition], np.append(begins[1:], len(runs))[repetition] - 1
+    spread = begin - (begin - first) // REACH * REACH
+    return np.unique(np.where(first > start, first, np.where(end < start + size - 1, end, spread)))
 
 
 def suffix_starts(docs: DataFrame) -> DataFrame:

@@ -61,9 +61,9 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return rule, verdict
 
 
-def spelled(host: Column, path: Column) -> Column:
-    """Host and path in the models' alphabet of 35 characters, padded by start marks and one end mark."""
-    text = F.translate(F.concat(host, path), UPPER, LOWER)
+def spelled(url: Column) -> Column:
+    """The whole URL in the models' alphabet of 35 characters, padded by start marks and one end mark; null as empty."""
+    text = F.translate(F.coalesce(url, F.lit("")), UPPER, LOWER)
     text = F.regexp_replace(F.regexp_replace(text, "[0-9]", "0"), r"[^a-z0./_?=%-]", "*")
     return F.concat(F.lit(START * (ORDER - 1)), text, F.lit(END))
 
@@ -135,18 +135,18 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     The longest fitting rule decides. URLs that rules allow or block teach two
     character models, four fifths of them for the counts and the rest for the
     threshold; where no rule fits, the verdict is `allow` if the URL's mean log
-    ratio reaches the threshold. Null URLs and those without `://` are judged as
-    an empty text. Rows that repeat a page_id share the mean score of its URLs.
+    ratio reaches the threshold. Rules see host and path, the models the whole URL
+    with what follows `?` or `#`; a null URL is judged as an empty text. Rows that repeat a page_id share the mean score of its URLs.
     Without rules, or without URLs that they decide, every score is 0 and the
     verdict is `allow`.
     """
     host, path = host_and_path(F.col("url"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
+    judged = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
               .withColumns({"rule": rule, "decided": verdict}))
     judged = cut_lineage(judged.withColumns({
-        "spelled": spelled(F.col("host"), F.col("path")), "accepted": F.col("decided") == "allow",
-        "held_out": F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT_PARTS)) == 0}))
+        "spelled": spelled(F.col("url")), "accepted": F.col("decided") == "allow",
+        "held_out": F.pmod(F.xxhash64("host", "path"), F.lit(HELD_OUT_PARTS)) == 0}).drop("url"))
     teaches = F.col("accepted").isNotNull() & ~F.col("held_out")
     counts = cut_lineage(
         grams(judged.select("spelled", (teaches & F.col("accepted")).alias("yes"),

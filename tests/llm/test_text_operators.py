@@ -6,6 +6,7 @@ import os
 import random
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -45,6 +46,32 @@ def texts_of(docs) -> dict[int, str]:
     return {r.doc_id: r.text or "" for r in docs.collect()}
 
 
+def test_duplicate_report_equals_its_sql(spark, root):
+    documents = f"{root}/documents.parquet"
+    want = duckdb.sql(exact_dedup.EXACT_DUPLICATES_SQL.replace("FROM documents", f"FROM '{documents}'")).fetchall()
+    assert sorted(map(tuple, exact_dedup.exact_duplicate_report(spark, root).collect())) == sorted(want)
+
+
+def test_duplicate_report_keeps_rows_that_repeat_an_id_apart(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "b"), (3, None), (4, "")], "doc_id long, text string")
+    found = exact_dedup.duplicate_report(rows).drop("text_sha256").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, True)] * 3 + [(2, 1, 2, False), (3, 3, 2, True), (4, 3, 2, False)]
+
+
+def test_shared_passages_share_anchors_whatever_surrounds_them():
+    draw, size = np.random.default_rng(4), repeated_passages.WINDOW
+    for _ in range(3000):  # few different hashes in long repetitions, as texts of repeated words give
+        texts = [np.repeat(draw.integers(0, 5, 12), draw.integers(1, 40, 12)) for _ in range(3)]
+        passage = texts[0][:size]
+        kept = []
+        for other in texts[1:]:
+            cut = draw.integers(0, len(other))
+            at = repeated_passages.selected(np.concatenate([other[:cut], passage, other[cut:]])) - cut
+            kept.append({int(i) for i in at if 0 <= i < size})
+        assert kept[0] and kept[1]
+        assert kept[0] & kept[1] or len(set(passage.tolist())) == 1
+
+
 def test_exact_duplicates_keep_the_smallest_id(docs, empty):
     found = {r.doc_id: (r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect()}
     assert found == {0: (0, 2), 1: (0, 2), 9: (9, 2), 10: (9, 2)}
@@ -189,6 +216,23 @@ def test_url_rules_and_models(spark):
     assert {r.verdict for r in found.values()} <= {"allow", "block"}
 
 
+def test_url_models_see_what_follows_the_path(spark):
+    # made up: allowed URLs carry one kind of query, blocked ones another; the last two differ only there
+    urls = [f"http://example.net/{part}/{i}?{query}={i}" for part, query in (("en", "page"), ("de", "buy!now")) for i in range(60)]
+    urls += ["http://example.org/1?page=7", "http://example.org/1?buy!now=7"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages).where("page_id >= 120").collect()}
+    assert found[120].path == found[121].path and found[120].score > found[121].score
+
+
+def test_url_rules_equal_their_sql(spark, root):
+    pages = f"{root}/pages.parquet"
+    want = duckdb.sql(url_filter.URL_RULES_SQL.replace("FROM pages", f"FROM '{pages}'")).fetchall()
+    found = url_filter.judge_urls(spark.read.parquet(pages)).where("rule is not null").select(
+        "page_id", "host", "path", "rule", "verdict").collect()
+    assert sorted(map(tuple, found)) == sorted(want) != []
+
+
 def test_nearest_codes_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 32))
