@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylane.operators import history
 from skylane.plans import history as jobs
-from skylane.plans import ingest, search
+from skylane.plans import edges, ingest, search
 from skylane.plans.history_sql import HISTORY_SQL
 from skylane.streaming import flight_states
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
@@ -47,6 +47,14 @@ def test_late_documents_and_restarts_leave_the_newest_state(spark, root):
     assert compacted.count() == want.count() and compacted.exceptAll(want).isEmpty()
 
 
+def test_streams_read_tables_stored_as_folders(spark, root):
+    folder = tempfile.mkdtemp(prefix="skylane-test-")
+    for name, job in (("route_status", jobs.latest_flight_states), ("fare_files", edges.stream_fare_files)):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+        got, want = job(spark, folder), job(spark, root)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
 def test_equal_delay_still_connects(spark):
     legs = spark.createDataFrame(
         [(1, "c", 1, 0, "AA", "1", "AAA", "BBB", "2024-01-01T08:00:00.000", "2024-01-01T09:00:00.000"),
