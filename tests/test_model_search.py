@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from skylane.operators import models
 from skylane.plans import search, training
 
 
+def test_trees_are_grown_on_more_parts_than_linear_models():
+    assert [models.vector_parts(n, "gbt") for n in (9_999, 92_000, 5_000_000, 40_000_000)] == [1, 10, 97, 201]
+    assert [models.vector_parts(n, "logistic_cv") for n in (92_000, 5_000_000)] == [1, 26]
+
+
 def test_both_bundles_of_a_search_come_from_one_training_table(spark, root, monkeypatch):
     built, build = [], training.build_training_table
     for module in (training, search):
