@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import functions as F
+
 from skylane.operators import models
 from skylane.plans import search, training
 
 
+def vectors(spark):
+    x = F.pmod(F.col("id") * 37, F.lit(101)) / 10.0
+    return spark.range(0, 300, 1, 2).select(
+        array_to_vector(F.array(x, F.pmod("id", F.lit(7)).cast("double"))).alias("features"),
+        (x + F.pmod("id", F.lit(5)) > 7).cast("double").alias("label"), F.pmod("id", F.lit(3)).cast("int").alias("fold"))
+
+
 def test_trees_are_grown_on_more_parts_than_linear_models():
     assert [models.vector_parts(n, "gbt") for n in (9_999, 92_000, 5_000_000, 40_000_000)] == [1, 10, 97, 201]
     assert [models.vector_parts(n, "logistic_cv") for n in (92_000, 5_000_000)] == [1, 26]
 
 
+def test_an_empty_fold_is_refused(spark):
+    est = LogisticRegression()
+    with pytest.raises(ValueError, match="empty"):
+        models.FoldSearch(estimator=est, estimatorParamMaps=ParamGridBuilder().addGrid(est.maxIter, [1]).build(), numFolds=4,
+                          foldCol="fold", evaluator=MulticlassClassificationEvaluator()).fit(vectors(spark))
+
+
 def test_both_bundles_of_a_search_come_from_one_training_table(spark, root, monkeypatch):
     built, build = [], training.build_training_table
     for module in (training, search):
