@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from skylane.operators import models
@@ -25,8 +25,23 @@ def test_trees_are_grown_on_more_parts_than_linear_models():
     assert [models.vector_parts(n, "logistic_cv") for n in (92_000, 5_000_000)] == [1, 26]
 
 
+def test_grid_fits_a_converged_setting_once_and_finds_the_same(spark, monkeypatch):
+    fits, fit = [], LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    found = []
+    for regression, search_kind in ((LogisticRegression, CrossValidator), (models.LogisticGrid, models.FoldSearch)):
+        est = regression(tol=1e-6)
+        grid = (ParamGridBuilder().addGrid(est.regParam, [0.3, 0.01]).addGrid(est.maxIter, [1, 60, 100]).build())
+        fits.clear()
+        fitted = search_kind(estimator=est, estimatorParamMaps=grid, numFolds=3, foldCol="fold", parallelism=4,
+                             evaluator=MulticlassClassificationEvaluator(metricName="accuracy")).fit(vectors(spark))
+        found.append((fitted.avgMetrics, fitted.bestModel.coefficients.toArray().tolist(), len(fits)))
+    assert found[0][:2] == found[1][:2]
+    assert (found[0][2], found[1][2]) == (19, 13)  # per fold and regularisation 3 and 2 fits, then the last one
+
+
 def test_an_empty_fold_is_refused(spark):
-    est = LogisticRegression()
+    est = models.LogisticGrid()
     with pytest.raises(ValueError, match="empty"):
         models.FoldSearch(estimator=est, estimatorParamMaps=ParamGridBuilder().addGrid(est.maxIter, [1]).build(), numFolds=4,
                           foldCol="fold", evaluator=MulticlassClassificationEvaluator()).fit(vectors(spark))
