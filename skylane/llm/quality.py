@@ -52,35 +52,43 @@ def page_view(lang: str | None, source: str | None, text: str | None) -> list[fl
     return [np.log1p(size), np.log1p(size) ** 2, np.log(lines), np.log1p(size / lines), *slots]
 
 
-def with_views(docs: DataFrame, *labels: str) -> DataFrame:
-    """doc_id, the named integer columns, and both views as arrays."""
+def with_views(docs: DataFrame) -> DataFrame:
+    """doc_id and both views as vectors."""
     def viewed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id", *labels]].assign(
+            yield batch[["doc_id"]].assign(
                 content=[text_view(t) for t in batch["text"]],
                 page=[page_view(*row) for row in zip(batch["lang"], batch["source"], batch["text"])])
 
-    kept = "".join(f"{label} int, " for label in labels)
-    return docs.select("doc_id", *labels, "lang", "source", "text").mapInPandas(
-        viewed, f"doc_id long, {kept}content array<double>, page array<double>")
+    views = docs.select("doc_id", "lang", "source", "text").mapInPandas(
+        viewed, "doc_id long, content array<double>, page array<double>")
+    return views.select("doc_id", array_to_vector("content").alias("content"), array_to_vector("page").alias("page"))
+
+
+def labelled_views(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Both views of every document, its quality or null, and fold: 1 for the fifth of the labelled ones that calibrates.
+
+    The views meet the labels, not the texts, which are far larger.
+    """
+    fold = F.when(F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), 1).otherwise(0)
+    return with_views(docs).join(labels.select("doc_id", F.col("quality").cast("int").alias("quality")), "doc_id", "left").select(
+        "doc_id", "quality", fold.alias("fold"), "content", "page")
 
 
 class QualityModel:
     """Two classifiers that taught each other, and the weights that combine them."""
 
-    def __init__(self, docs: DataFrame, rounds: int = ROUNDS):
-        """docs has doc_id, lang, source, text and quality: 0, 1 or, for the documents that only get pseudo-labels, null.
+    def __init__(self, docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS):
+        """docs has doc_id, lang, source and text; labels has a doc_id once at most, and quality: 0 or 1.
+
+        Documents without a label only get pseudo-labels.
 
         In each round both views are fitted and score all unlabelled documents.
         Where one is confident, the other learns from its verdict in the next
         round. Only the views are stored; pseudo-labels follow from the last models. A fifth of the labelled documents is left out of this; it
         calibrates the combination. Labels of one kind only give a constant score.
         """
-        fold = F.when(F.col("quality").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0), 1).otherwise(0)
-        rows = with_views(docs.withColumn("fold", fold.cast("int")).withColumn("quality", F.col("quality").cast("int")),
-                          "quality", "fold")
-        rows = cut_lineage(rows.select("doc_id", "quality", "fold", array_to_vector("content").alias("content"),
-                                       array_to_vector("page").alias("page")))
+        rows = cut_lineage(labelled_views(docs, labels))
         training, calibration = rows.where("fold = 0"), rows.where("fold = 1")
         sizes = dict(rows.where("quality is not null").groupBy("quality").count().collect())
         self.base = sizes.get(1, 0) / max(1, sum(sizes.values()))
@@ -113,8 +121,7 @@ class QualityModel:
         if self.combined is None:
             same = F.lit(self.base)
             return docs.select("doc_id", same.alias("content_score"), same.alias("page_score"), same.alias("score"))
-        rows = with_views(docs).select("doc_id", array_to_vector("content").alias("content"), array_to_vector("page").alias("page"))
-        return self.combined.transform(self._both_scores(rows)).select(
+        return self.combined.transform(self._both_scores(with_views(docs))).select(
             "doc_id", "content_score", "page_score", vector_to_array("probability")[1].alias("score"))
 
 
@@ -138,7 +145,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     known = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
                          < 1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(1, known.count())))
-    return QualityModel(docs.where("doc_id is not null").select("doc_id", "lang", "source", "text").join(chosen, "doc_id", "left"))
+    return QualityModel(docs.where("doc_id is not null"), chosen)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -261,6 +261,15 @@ def test_search_tasks_hold_bounded_queries_and_miss_no_pair(spark, monkeypatch):
                      for n, i in enumerate(sorted(codes, key=lambda i: (distance[q, i], i))[:3])}
 
 
+def test_labels_join_the_small_quality_features_and_not_the_texts(spark):
+    docs = spark.createDataFrame([(1, "en", "s", "a b"), (2, None, None, None)], "doc_id long, lang string, source string, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    views = quality.labelled_views(docs, labels)
+    assert {(r.doc_id, r.quality, len(r.content), len(r.page)) for r in views.collect()} == {(1, 1, 13, 68), (2, None, 13, 68)}
+    plan = views._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInPandas")
+
+
 def test_classifiers_tell_made_up_classes_apart(spark):
     rows = []
     for i in range(600):  # made up: toxic texts hold an insult, bad ones repeat one word
