@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -53,3 +53,22 @@ def test_both_bundles_of_a_search_come_from_one_training_table(spark, root, monk
         monkeypatch.setattr(module, "build_training_table", lambda *a: built.append(1) or build(*a), raising=False)
     assert search.score_legs(spark, root).columns == ["request_id", "link", "leg_no", "weather_model", "prediction"]
     assert len(built) == 1
+
+
+def test_forest_grid_grows_the_largest_first_and_finds_the_same(spark, monkeypatch):
+    grown, fit = [], RandomForestClassifier._fit
+    monkeypatch.setattr(RandomForestClassifier, "_fit", lambda self, rows: grown.append((self.getMaxDepth(), self.getNumTrees())) or fit(self, rows))
+    found = []
+    for forest in (RandomForestClassifier, models.ForestGrid):
+        est = forest(seed=13)
+        grid = ParamGridBuilder().addGrid(est.maxDepth, [1, 4]).addGrid(est.numTrees, [2, 5]).build()
+        grown.clear()
+        fitted = models.FoldSearch(estimator=est, estimatorParamMaps=grid, numFolds=2, foldCol="fold", parallelism=1,
+                                   evaluator=MulticlassClassificationEvaluator(metricName="accuracy")).fit(vectors(spark))
+        found.append((fitted.avgMetrics, fitted.bestModel.toDebugString.split("\n", 1)[1]))
+    assert grown[:4] == [(4, 5), (4, 2), (1, 5), (1, 2)]
+    assert found[0] == found[1]
+
+
+def test_a_grid_of_forests_gets_larger_parts_than_one_forest():
+    assert [models.vector_parts(n, "random_forest_cv") for n in (9_999, 92_000, 5_000_000)] == [1, 4, 97]
